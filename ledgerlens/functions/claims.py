@@ -37,15 +37,16 @@ _STARTS_ARRAY = r"^[ \t\r\n]*\["
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def claim_maps(text: Column) -> Column:
-    """Cell text to ``array<map<string,string>>``; null when the cell is not one strict JSON
-    object or array. Elements that are not objects come back as nulls: stage this column in
-    its own projection and pass it to :func:`raw_claims` or :func:`normalize`, which reject
-    such lists, so that the text is parsed once."""
+def claim_maps(text: Column, value_type: str = "string") -> Column:
+    """Cell text to ``array<map<string,value_type>>``; null when the cell is not one strict
+    JSON object or array. Elements that are not objects come back as nulls: stage this column
+    in its own projection and pass it to :func:`raw_claims` or :func:`normalize`, which reject
+    such lists, so that the text is parsed once. ``value_type='variant'`` keeps each value's
+    JSON type, for the type census."""
     as_object = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")),
-                            "array<map<string,string>>", JSON_OPTIONS)
+                            f"array<map<string,{value_type}>>", JSON_OPTIONS)
     as_array = F.from_json(F.concat(F.lit("["), text, F.lit(",[]]")),
-                           "array<array<map<string,string>>>", JSON_OPTIONS)
+                           f"array<array<map<string,{value_type}>>>", JSON_OPTIONS)
 
     def whole(parsed: Column) -> Column:
         return (F.size(parsed) == 2) & (F.size(F.element_at(parsed, 2)) == 0)
