@@ -100,17 +100,26 @@ def quarantine_bad_applications(raw: DataFrame) -> DataFrame:
     status = parse_with_status(raw)
     bad_date = F.col("date_status") == "invalid"
     bad_claims = F.col("contracts_status") == "invalid"
-    return status.where(bad_date | bad_claims).select(
-        "id", F.col("application_date_text").alias("application_date"),
-        F.col("contracts_text").alias("contracts"),
-        F.when(bad_date & bad_claims, F.lit("both")).when(bad_date, F.lit("application_date"))
-        .otherwise(F.lit("contracts")).alias("reason"))
+    reason = (F.when(bad_date & bad_claims, F.lit("both")).when(bad_date, F.lit("application_date"))
+              .when(bad_claims, F.lit("contracts")))
+    # The reason is generated (outer explode of a one-element list) and the rows are kept by a
+    # filter on that generated column: a filter on the status columns themselves would be
+    # pushed below the parse by the optimizer, which would then parse every cell twice.
+    return (status.select("id", F.col("application_date_text").alias("application_date"),
+                          F.col("contracts_text").alias("contracts"),
+                          F.explode_outer(F.array(reason)).alias("reason"))
+            .where(F.col("reason").isNotNull()))
 
 
 def flatten_claims(apps: DataFrame, claims: str = "contracts") -> DataFrame:
-    """One row per claim: id, position in the list (from 0) and the typed fields."""
-    return (apps.where(F.col(claims).isNotNull())
-            .select("id", F.posexplode(claims).alias("position", "c"))
+    """One row per claim: id, position in the list (from 0) and the typed fields.
+
+    Null and empty lists yield no rows. The explode is the outer form followed by a filter on
+    the generated position: for a plain explode the optimizer infers a ``size(list) > 0``
+    filter and copies the whole parse expression below the projection, parsing twice.
+    """
+    return (apps.select("id", F.posexplode_outer(claims).alias("position", "c"))
+            .where(F.col("position").isNotNull())
             .select("id", F.col("position").cast("int"),
                     *[F.col(f"c.{name}") for name in schemas.CLAIM_FIELDS]))
 

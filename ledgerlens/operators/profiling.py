@@ -51,19 +51,24 @@ def describe_application_date(apps: DataFrame, approx: bool = False) -> DataFram
     mean and interpolated quartiles are truncated to whole microseconds.
     """
     micros = apps.select(F.lit("application_date").alias("column_name"),
-                         stats.timestamp_to_micros(F.col("application_date")).alias("value")
-                         ).where(F.col("value").isNotNull())
-    basic = micros.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("count"),
-        F.sum(F.col("value").cast("decimal(38,0)")).alias("total"),
-        F.min("value").alias("min"), F.max("value").alias("max"))
+                         stats.timestamp_to_micros(F.col("application_date")).alias("value"))
     if approx:
-        quart = micros.groupBy("column_name").agg(
-            F.percentile_approx("value", list(stats.QUARTILES), 10000).alias("qs")).select(
-            "column_name", *[F.col("qs")[i].alias(f"q{int(p * 100)}")
-                             for i, p in enumerate(stats.QUARTILES)])
+        basic = micros.groupBy("column_name").agg(
+            F.count("value").alias("count"),
+            F.sum(F.col("value").cast("decimal(38,0)")).alias("total"),
+            F.min("value").alias("min"), F.max("value").alias("max"),
+            F.percentile_approx("value", list(stats.QUARTILES), 10000).alias("qs"))
+        quart = basic.select("column_name", *[F.col("qs")[i].alias(f"q{int(p * 100)}")
+                                              for i, p in enumerate(stats.QUARTILES)])
+        basic = basic.drop("qs")
     else:
-        q = stats.exact_quantiles(micros, stats.QUARTILES, exact_decimal=True)
+        # Read the times once, as counts per distinct instant; everything else uses them.
+        vc = stats.value_counts(micros)
+        basic = vc.groupBy("column_name").agg(
+            F.sum("cnt").alias("count"),
+            F.sum(F.col("value").cast("decimal(38,0)") * F.col("cnt")).alias("total"),
+            F.min("value").alias("min"), F.max("value").alias("max"))
+        q = stats.quantiles_from_counts(vc, stats.QUARTILES, exact_decimal=True)
         quart = q.groupBy("column_name").agg(*[
             F.max(F.when(F.col("p") == p, F.floor("quantile"))).alias(f"q{int(p * 100)}")
             for p in stats.QUARTILES])
@@ -95,7 +100,7 @@ def claim_values_long(flat: DataFrame) -> DataFrame:
         ("summa", F.col("summa")), ("loan_summa", F.col("loan_summa")),
         ("claim_date", stats.date_to_days(F.col("claim_date"))),
         ("contract_date", stats.date_to_days(F.col("contract_date")))])
-    ).where(F.col("value").isNotNull())
+    )
 
 
 def describe_claims(flat: DataFrame, approx: bool = False) -> DataFrame:
@@ -161,8 +166,11 @@ def json_key_types(raw: DataFrame) -> DataFrame:
     staged = raw.select(
         claim_fns.claim_maps(F.col("contracts")).alias("_maps"),
         claim_fns.claim_maps(F.col("contracts"), "variant").alias("_vmaps"))
-    valid = staged.where(claim_fns.normalize(F.col("_maps")).isNotNull())
-    entries = (valid.select("_maps", F.posexplode("_vmaps").alias("i", "m"))
+    # Cells whose typed list is null explode to nothing. Outer explode plus a filter on the
+    # generated index: a plain explode makes the optimizer copy the parse into a filter.
+    valid = F.when(claim_fns.normalize(F.col("_maps")).isNotNull(), F.col("_vmaps"))
+    entries = (staged.select("_maps", F.posexplode_outer(valid).alias("i", "m"))
+               .where(F.col("i").isNotNull())
                .select(F.element_at("_maps", F.col("i") + 1).alias("sm"),
                        F.explode("m").alias("key", "v")))
     return entries.select("key", _value_type(F.col("v"), F.col("sm")[F.col("key")])

@@ -35,12 +35,24 @@ def date_to_days(d: Column) -> Column:
     return F.datediff(d, F.expr(EPOCH_DATE))
 
 
-def _rank_intervals(values: DataFrame, group: str, value: str) -> DataFrame:
-    """(group, value, first_rank, last_rank) over the sorted values of each group, 0-based."""
-    counts = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("cnt"))
-    ranged = (counts.repartitionByRange(group, value)
-              .withColumn("pid", F.spark_partition_id())
-              .checkpoint(eager=True))
+def value_counts(values: DataFrame, group: str = "column_name", value: str = "value"
+                 ) -> DataFrame:
+    """(group, value, cnt, pid): rows counted per distinct value, range-partitioned by
+    (group, value) and checkpointed, so that every later step reads the values once and the
+    partition numbering ``pid`` stays fixed.
+
+    Nulls are not filtered out beforehand (the optimizer would copy the expression computing
+    the value into the filter); the null value's group simply gets ``cnt`` 0, so it takes no
+    rank and adds nothing to any statistic."""
+    counts = values.groupBy(group, value).agg(F.count(value).alias("cnt"))
+    return (counts.repartitionByRange(group, value)
+            .withColumn("pid", F.spark_partition_id())
+            .checkpoint(eager=True))
+
+
+def _rank_intervals(ranged: DataFrame, group: str, value: str) -> DataFrame:
+    """(group, value, first_rank, last_rank) over the sorted values of each group, 0-based,
+    from :func:`value_counts` output."""
     in_part = Window.partitionBy("pid", group).orderBy(value).rowsBetween(
         Window.unboundedPreceding, -1)
     local = ranged.withColumn("before_in_part", F.coalesce(F.sum("cnt").over(in_part), F.lit(0)))
@@ -56,18 +68,17 @@ def _rank_intervals(values: DataFrame, group: str, value: str) -> DataFrame:
                          (first + F.col("cnt") - 1).alias("last_rank"))
 
 
-def exact_quantiles(values: DataFrame, probs: Sequence[float] = QUARTILES,
-                    group: str = "column_name", value: str = "value",
-                    exact_decimal: bool = False) -> DataFrame:
+def quantiles_from_counts(ranged: DataFrame, probs: Sequence[float] = QUARTILES,
+                          group: str = "column_name", value: str = "value",
+                          exact_decimal: bool = False) -> DataFrame:
     """Per group and probability p: the linear interpolation between the sorted values at
-    0-based positions floor(p (n - 1)) and ceil(p (n - 1)).
+    0-based positions floor(p (n - 1)) and ceil(p (n - 1)), from :func:`value_counts` output.
 
-    Returns (group, p, quantile). ``value`` must be numeric; with ``exact_decimal`` the
-    interpolation is carried out in decimal arithmetic (for microsecond timestamps).
+    Returns (group, p, quantile). With ``exact_decimal`` the interpolation is carried out in
+    decimal arithmetic (for microsecond timestamps).
     """
-    values = values.where(F.col(value).isNotNull())
-    intervals = _rank_intervals(values, group, value)
-    sizes = values.groupBy(group).agg(F.count(F.lit(1)).alias("n"))
+    intervals = _rank_intervals(ranged, group, value)
+    sizes = ranged.groupBy(group).agg(F.sum("cnt").alias("n"))
     p_values = F.array(*[F.lit(str(p)).cast("decimal(10,6)") for p in probs])
     targets = (sizes.select(group, "n", F.explode(p_values).alias("p"))
                .withColumn("pos", F.col("p") * (F.col("n") - 1))
@@ -98,6 +109,15 @@ def exact_quantiles(values: DataFrame, probs: Sequence[float] = QUARTILES,
     return per_p.select(group, F.col("p").cast("double").alias("p"), q.alias("quantile"))
 
 
+def exact_quantiles(values: DataFrame, probs: Sequence[float] = QUARTILES,
+                    group: str = "column_name", value: str = "value",
+                    exact_decimal: bool = False) -> DataFrame:
+    """Exact interpolated quantiles of long-format ``values`` (see
+    :func:`quantiles_from_counts`)."""
+    return quantiles_from_counts(value_counts(values, group, value), probs, group, value,
+                                 exact_decimal)
+
+
 def _pivot_quartiles(q: DataFrame, group: str, probs: Sequence[float]) -> DataFrame:
     cols = [F.max(F.when(F.col("p") == p, F.col("quantile"))).alias(f"q{int(p * 100)}")
             for p in probs]
@@ -111,28 +131,44 @@ def describe_long(values: DataFrame, columns: Sequence[str], approx: bool = Fals
     """count, mean, std, min, q25, q50, q75, max per listed column of long-format values.
 
     Every listed column gets a row (count 0, other fields null when it has no values).
-    ``std_columns`` limits which columns report a standard deviation.
+    ``std_columns`` limits which columns report a standard deviation (sample, n - 1).
+
+    Exact mode reads the values once, into per-value counts (:func:`value_counts`); the
+    moments, extremes and quartiles are all computed from those counts. Approximate mode is a
+    single aggregate with ``percentile_approx`` (rank error at most 1/``accuracy``).
     """
     spark = values.sparkSession
-    v = values.where(F.col(value).isNotNull())
-    basic = v.groupBy(group).agg(
-        F.count(F.lit(1)).alias("count"), F.avg(value).alias("mean"),
-        F.stddev_samp(value).alias("std"), F.min(value).cast("double").alias("min"),
-        F.max(value).cast("double").alias("max"))
+    v = values
     if approx:
         pa = F.percentile_approx(value, list(QUARTILES), accuracy)
-        quart = v.groupBy(group).agg(pa.alias("qs")).select(
-            group, *[F.col("qs")[i].cast("double").alias(f"q{int(p * 100)}")
-                     for i, p in enumerate(QUARTILES)])
+        stats = v.groupBy(group).agg(
+            F.count(value).alias("count"), F.avg(value).alias("mean"),
+            F.stddev_samp(value).alias("std"), F.min(value).cast("double").alias("min"),
+            F.max(value).cast("double").alias("max"), pa.alias("qs")).select(
+            group, "count", "mean", "std", "min", "max",
+            *[F.col("qs")[i].cast("double").alias(f"q{int(p * 100)}")
+              for i, p in enumerate(QUARTILES)])
     else:
-        quart = _pivot_quartiles(exact_quantiles(v, QUARTILES, group, value), group, QUARTILES)
+        vc = value_counts(v, group, value)
+        x = F.col(value).cast("double")
+        basic = vc.groupBy(group).agg(
+            F.sum("cnt").alias("count"), (F.sum(x * F.col("cnt")) / F.sum("cnt")).alias("mean"),
+            F.min(x).alias("min"), F.max(x).alias("max"))
+        # One row per column: broadcast the means back for the second moment.
+        spread = (vc.join(F.broadcast(basic.select(group, "mean")), group)
+                  .groupBy(group).agg(F.sum(F.col("cnt") * F.pow(x - F.col("mean"), 2)).alias("ss")))
+        quart = _pivot_quartiles(quantiles_from_counts(vc, QUARTILES, group, value), group,
+                                 QUARTILES)
+        stats = (basic.join(spread, group, "left").join(quart, group, "left")
+                 .withColumn("std", F.when(F.col("count") > 1,
+                                           F.sqrt(F.col("ss") / (F.col("count") - 1)))))
     names = spark.createDataFrame([(c,) for c in columns], f"{group} string")
-    out = names.join(basic, group, "left").join(quart, group, "left")
+    out = names.join(stats, group, "left")
     std = F.col("std")
     if std_columns is not None:
         std = F.when(F.col(group).isin(list(std_columns)), std)
     return out.select(group, F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
-                      F.col("mean").cast("double").alias("mean"), std.alias("std"),
+                      F.col("mean").cast("double").alias("mean"), std.cast("double").alias("std"),
                       "min", "q25", "q50", "q75", "max")
 
 
@@ -145,9 +181,13 @@ def equal_width_histogram(values: DataFrame, bins: dict[str, int], group: str =
     count).
     """
     spark = values.sparkSession
-    v = values.where(F.col(value).isNotNull()).select(group, F.col(value).cast("double").alias("x"))
+    # Rows are first counted per distinct value; both the range (min/max) and the bin counts
+    # read that one aggregate, so the values are produced once.
+    vc = (values.select(group, F.col(value).cast("double").alias("x"))
+          .groupBy(group, "x").agg(F.count("x").alias("cnt")))
     n_bins = spark.createDataFrame(list(bins.items()), f"{group} string, n int")
-    stats = (v.groupBy(group).agg(F.min("x").alias("lo0"), F.max("x").alias("hi0"))
+    stats = (vc.groupBy(group).agg(F.min("x").alias("lo0"), F.max("x").alias("hi0"))
+             .where(F.col("lo0").isNotNull())
              .join(F.broadcast(n_bins), group)
              .select(group, "n",
                      F.when(F.col("lo0") == F.col("hi0"), F.col("lo0") - 0.5)
@@ -155,11 +195,10 @@ def equal_width_histogram(values: DataFrame, bins: dict[str, int], group: str =
                      F.when(F.col("lo0") == F.col("hi0"), F.col("hi0") + 0.5)
                      .otherwise(F.col("hi0")).alias("hi"))
              .withColumn("w", (F.col("hi") - F.col("lo")) / F.col("n")))
-    # One row per column: broadcast to the value rows, then count per bin (partial aggregate).
-    counted = (v.join(F.broadcast(stats), group)
-               .select(group, F.least(F.col("n"), F.floor((F.col("x") - F.col("lo")) / F.col("w")) + 1)
-                       .cast("int").alias("bin"))
-               .groupBy(group, "bin").agg(F.count(F.lit(1)).alias("count")))
+    # One row per column: broadcast to the value counts, then sum per bin.
+    bin_of = F.least(F.col("n"), F.floor((F.col("x") - F.col("lo")) / F.col("w")) + 1).cast("int")
+    counted = (vc.join(F.broadcast(stats), group)
+               .groupBy(group, bin_of.alias("bin")).agg(F.sum("cnt").alias("count")))
     all_bins = stats.select(group, "lo", "w", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("bin"))
     return (all_bins.join(counted, [group, "bin"], "left")
             .select(group, F.col("bin").cast("int"),

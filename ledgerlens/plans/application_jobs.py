@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import features as feature_fns
 from ledgerlens.operators import applications as ops
 from ledgerlens.operators import quality
-from ledgerlens.sources.tables import read_table
+from ledgerlens.sources.tables import read_applications_raw
 
 AS_OF = ops.DEFAULT_AS_OF
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "loan_applications")
+    return read_applications_raw(spark, data_dir)
 
 
 def _apps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import applications as ops
 from ledgerlens.operators import profiling
 from ledgerlens.session import scratch_path
-from ledgerlens.sources.tables import read_table
+from ledgerlens.sources.tables import read_applications_raw
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "loan_applications")
+    return read_applications_raw(spark, data_dir)
 
 
 def _apps(spark: SparkSession, data_dir: str) -> DataFrame:
