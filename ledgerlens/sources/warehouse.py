@@ -8,8 +8,9 @@ month partitions let readers of a period skip every other month.
 
 Writes go through ``insertInto`` after the rows are aligned to the table by column name and
 cast to its types; ``VARCHAR(n)`` limits are enforced by Spark on insert, so loads validate
-lengths before writing. Before a bucketed write the rows are hash-partitioned into exactly the
-bucket count on the bucket key, so each task writes one bucket (one file per month it holds).
+lengths before writing. Before a bucketed write the rows are rebalanced into exactly the bucket
+count on the bucket key, so a task normally writes one bucket (one file per month it holds),
+and adaptive execution splits a bucket holding a hot key over several tasks.
 Tables are replaced with SQL DDL (``DROP TABLE`` / ``CREATE TABLE``); partitions are removed
 with ``ALTER TABLE ... DROP PARTITION``. No files are deleted directly.
 """
@@ -119,8 +120,11 @@ def insert_by_name(df: DataFrame, database: str, table: str, overwrite: bool = F
     target = qualified(database, table)
     aligned = align_to_table(df, database, table)
     if table in BUCKETED:
+        # Hash rows into exactly the bucket count on the bucket key, so a task normally writes
+        # one bucket; as a rebalance, adaptive execution splits a bucket that holds a hot key
+        # over several tasks (several files for that bucket) instead of one straggler.
         n = buckets or _bucket_count(spark, database, table)
-        aligned = aligned.repartition(n, BUCKETED[table])
+        aligned = aligned.hint("rebalance", n, BUCKETED[table])
     elif table in schemas.MONTH_ROUTING_DATE:
         aligned = aligned.hint("rebalance", schemas.PARTITION_COLUMN)
     aligned.write.insertInto(target, overwrite=overwrite)
