@@ -273,3 +273,31 @@ def claim_null_counts(flat: DataFrame) -> DataFrame:
 
 def latest_claim_date(flat: DataFrame) -> DataFrame:
     return flat.agg(F.max("claim_date").alias("latest_claim_date"))
+
+
+def application_monthly_summary(raw: DataFrame, as_of: dt.date | str | Column = DEFAULT_AS_OF
+                                ) -> DataFrame:
+    """Per arrival month (first day of the parsed application month; null when the date does
+    not parse): applications, blank and unparseable claim cells, claims held, and applications
+    with at least one claim in the recent window. Watches input quality over time."""
+    status = parse_with_status(raw)
+    recent = feature_fns.claim_count_last_days("contracts", _as_of(as_of))
+    return status.groupBy(F.trunc("application_date", "month").alias("application_month")).agg(
+        F.count(F.lit(1)).alias("applications"),
+        F.count_if(F.col("contracts_status") == "blank").alias("blank_contracts"),
+        F.count_if(F.col("contracts_status") == "invalid").alias("invalid_contracts"),
+        F.coalesce(F.sum(feature_fns.claim_count("contracts")), F.lit(0)).cast("bigint")
+        .alias("claims"),
+        F.count_if(recent > 0).alias("applications_with_recent_claims"))
+
+
+def claim_bank_exposure_by_month(flat: DataFrame) -> DataFrame:
+    """Per bank (as typed; null is one group) and contract month: disbursed claims (those with a
+    contract date), distinct applications and the summed loan amount (null when none)."""
+    return (flat.select("id", "bank", "loan_summa",
+                        F.trunc("contract_date", "month").alias("contract_month"))
+            .where(F.col("contract_month").isNotNull())
+            .groupBy("bank", "contract_month").agg(
+                F.count(F.lit(1)).alias("disbursed_claims"),
+                F.count_distinct("id").alias("applications"),
+                F.sum("loan_summa").alias("total_loan_summa")))

@@ -12,13 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.session import checkpointed
+
 
 def assign_serial_keys(df: DataFrame, name: str, existing_max: int = 0) -> DataFrame:
     """``df`` plus column ``name``: new keys continuing after ``existing_max``, each used once."""
-    tagged = (df.withColumn("_part", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id())
-              .withColumn("_pos", F.col("_pos") - F.shiftleft(F.col("_part").cast("bigint"), 33))
-              .checkpoint(eager=True))
+    tagged = checkpointed(
+        df.withColumn("_part", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id())
+        .withColumn("_pos", F.col("_pos") - F.shiftleft(F.col("_part").cast("bigint"), 33)))
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition: a proven small table, broadcast back to the rows.

@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.session import checkpointed
+
 QUARTILES = (0.25, 0.5, 0.75)
 EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 EPOCH_DATE = "DATE'1970-01-01'"
@@ -45,9 +47,8 @@ def value_counts(values: DataFrame, group: str = "column_name", value: str = "va
     the value into the filter); the null value's group simply gets ``cnt`` 0, so it takes no
     rank and adds nothing to any statistic."""
     counts = values.groupBy(group, value).agg(F.count(value).alias("cnt"))
-    return (counts.repartitionByRange(group, value)
-            .withColumn("pid", F.spark_partition_id())
-            .checkpoint(eager=True))
+    return checkpointed(counts.repartitionByRange(group, value)
+                        .withColumn("pid", F.spark_partition_id()))
 
 
 def _rank_intervals(ranged: DataFrame, group: str, value: str) -> DataFrame:

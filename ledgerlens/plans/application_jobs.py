@@ -144,3 +144,11 @@ def add_feature_udf(spark: SparkSession, data_dir: str) -> DataFrame:
     argument, as a caller with logic outside the Column API would."""
     return ops.add_feature_udf(_apps(spark, data_dir), "tot_claim_cnt_l180", "contracts",
                                recent_claim_count_py, "int", AS_OF)
+
+
+def application_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.application_monthly_summary(_raw(spark, data_dir))
+
+
+def claim_bank_exposure_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.claim_bank_exposure_by_month(_flat(spark, data_dir))

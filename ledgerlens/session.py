@@ -7,6 +7,7 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,17 +40,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint directory of the session.
 
     Reads ``SparkContext.getCheckpointDir()`` (set from ``spark.checkpoint.dir`` or
-    ``setCheckpointDir``). Raises when none is configured, because a machine-local fallback
-    would break on a cluster.
+    ``setCheckpointDir``). When none is configured, a session with a local master (one
+    machine) gets a fresh temporary folder; on a cluster it raises, because a machine-local
+    folder is not visible to the executors.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
         conf_value = spark.conf.get("spark.checkpoint.dir", None)
         if conf_value:
-            spark.sparkContext.setCheckpointDir(conf_value)
-            root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError("spark.checkpoint.dir is not set; jobs that stage tables need a shared directory")
+            sc.setCheckpointDir(conf_value)
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerlens-checkpoint-"))
+        else:
+            raise ValueError("spark.checkpoint.dir is not set; jobs that stage tables or "
+                             "checkpoint need a shared directory")
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -61,3 +67,10 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def unique_name(label: str) -> str:
     """A catalog-safe unique identifier, for per-run databases and stream query names."""
     return f"{label}_{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df):
+    """Materialize ``df`` in the checkpoint directory (eagerly) and cut its lineage, so later
+    steps read the stored rows and a lost executor never recomputes them differently."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -23,6 +23,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.session import checkpointed
+
 from ledgerlens import schemas
 from ledgerlens.operators import quality
 
@@ -267,7 +269,7 @@ def load_sales_warehouse(spark: SparkSession, raw: Mapping[str, DataFrame], data
         classified = _classify(table, df)
         if table in quality.UNIQUE_KEY_TABLES:
             # The dedup shuffle feeds two writes: materialize it once in the checkpoint folder.
-            classified = classified.checkpoint(eager=True)
+            classified = checkpointed(classified)
         cols = [c for c, _, _ in schemas.WAREHOUSE_COLUMNS[table]]
         insert_by_name(classified.where(F.col("reason").isNull()).select(*cols), database, table,
                        buckets=buckets)

@@ -77,3 +77,42 @@ def test_udf_and_expression_features_agree(spark, sf_dir):
     b = multiset(tuple(r) for r in jobs.add_feature_udf(spark, sf_dir)
                  .select("id", "tot_claim_cnt_l180").collect())
     assert a == b
+
+
+def test_monthly_summary_and_bank_exposure(spark, sf_dir):
+    raws = raw_rows(sf_dir)
+    as_of = dt.date(2024, 2, 14)
+    want = collections.defaultdict(lambda: [0, 0, 0, 0, 0])
+    for _, a, c in raws:
+        ts = model.parse_date_text(a)
+        month = ts.date().replace(day=1) if ts else None
+        typed = model.typed_claims(c)
+        w = want[month]
+        w[0] += 1
+        if c is None or c.strip() == "":
+            w[1] += 1
+        elif typed is None:
+            w[2] += 1
+        w[3] += len(typed or [])
+        w[4] += model.tot_claim_cnt(typed, as_of) > 0
+    got = {r.application_month: [r.applications, r.blank_contracts, r.invalid_contracts,
+                                 r.claims, r.applications_with_recent_claims]
+           for r in jobs.application_monthly_summary(spark, sf_dir).collect()}
+    assert got == dict(want)
+    exp = collections.defaultdict(lambda: [0, set(), None])
+    for i, _, c in raws:
+        for cl in model.typed_claims(c) or []:
+            if cl[2] is None:
+                continue
+            e = exp[(cl[3], cl[2].replace(day=1))]
+            e[0] += 1
+            e[1].add(i)
+            if cl[5] is not None:
+                e[2] = (e[2] or 0.0) + cl[5]
+    got = {(r.bank, r.contract_month): (r.disbursed_claims, r.applications, r.total_loan_summa)
+           for r in jobs.claim_bank_exposure_by_month(spark, sf_dir).collect()}
+    assert set(got) == set(exp)
+    for k, (n, ids, total) in exp.items():
+        g = got[k]
+        assert g[0] == n and g[1] == len(ids)
+        assert (g[2] is None and total is None) or abs(g[2] - total) <= 1e-6 * max(1.0, abs(total))
