@@ -3,7 +3,7 @@
 Input is the raw application table (``id``, ``application_date`` text, ``contracts`` JSON
 text). Parsing is a per-row projection; the claim JSON is parsed once per row and the typed
 list is reused by every feature, so a full scoring run is one scan plus projections. Only the
-"first application" reference date needs an aggregate, a single row broadcast to all tasks.
+"first application" reference date needs an aggregate, a scalar subquery evaluated once.
 """
 
 from __future__ import annotations
@@ -137,8 +137,9 @@ def first_application_time(apps: DataFrame) -> DataFrame:
 
 
 def with_first_application_time(apps: DataFrame) -> DataFrame:
-    """Attach the single reference time to every row (a one-row broadcast)."""
-    return apps.crossJoin(F.broadcast(first_application_time(apps)))
+    """Attach the single reference time to every row, as a scalar subquery: computed once by
+    a global aggregate and then used as a constant in the projection."""
+    return apps.withColumn("reference_time", first_application_time(apps).scalar())
 
 
 def _as_of(as_of: dt.date | str | Column) -> Column:

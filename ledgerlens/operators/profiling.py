@@ -108,8 +108,8 @@ def describe_claims(flat: DataFrame, approx: bool = False) -> DataFrame:
     (dates as days since 1970; no standard deviation for dates)."""
     d = stats.describe_long(claim_values_long(flat), CLAIM_STAT_COLUMNS, approx=approx,
                             std_columns=["summa", "loan_summa"])
-    total = flat.agg(F.count(F.lit(1)).alias("total_claims"))
-    return d.crossJoin(F.broadcast(total)).select(
+    total = flat.agg(F.count(F.lit(1)).alias("total_claims")).scalar()
+    return d.withColumn("total_claims", total).select(
         "column_name", "total_claims", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 

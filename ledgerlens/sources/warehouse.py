@@ -281,9 +281,9 @@ def load_sales_warehouse(spark: SparkSession, raw: Mapping[str, DataFrame], data
         F.sum("copies").alias("rejected_copies"), F.count(F.lit(1)).alias("rows_rejected"))
     parts = []
     for table, df in raw.items():
-        read = df.agg(F.count(F.lit(1)).alias("rows_read"))
-        loaded = spark.table(qualified(database, table)).agg(F.count(F.lit(1)).alias("rows_loaded"))
-        parts.append(read.crossJoin(loaded).select(F.lit(table).alias("table_name"), "*"))
+        loaded = spark.table(qualified(database, table)).agg(F.count(F.lit(1))).scalar()
+        parts.append(df.agg(F.count(F.lit(1)).alias("rows_read")).select(
+            F.lit(table).alias("table_name"), "rows_read", loaded.alias("rows_loaded")))
     counts = parts[0]
     for p in parts[1:]:
         counts = counts.unionByName(p)
