@@ -9,9 +9,9 @@ Strictness beyond Spark's defaults:
 
 * single quotes and NaN/Infinity are refused (parser options);
 * text after the value is refused: the cell is parsed inside a wrapper array followed by an
-  empty sentinel element (``[cell,[]]`` or ``[cell,{}]``). Trailing text either breaks the
-  document or closes the wrapper early, and then the wrapper no longer holds exactly the cell
-  and the empty sentinel;
+  empty sentinel element (``[cell,[]]``, a lone object first put in brackets). Trailing text
+  either breaks the document or closes the wrapper early, and then the wrapper no longer holds
+  exactly the cell and the empty sentinel;
 * every element must be an object, so ``[null]`` or ``[1, 2]`` make the cell invalid.
 
 ``normalize`` then types each claim; a cell holding any date-shaped text that names no real
@@ -42,18 +42,25 @@ def claim_maps(text: Column, value_type: str = "string") -> Column:
     JSON object or array. Elements that are not objects come back as nulls: stage this column
     in its own projection and pass it to :func:`raw_claims` or :func:`normalize`, which reject
     such lists, so that the text is parsed once. ``value_type='variant'`` keeps each value's
-    JSON type, for the type census."""
-    as_object = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")),
-                            f"array<map<string,{value_type}>>", JSON_OPTIONS)
-    as_array = F.from_json(F.concat(F.lit("["), text, F.lit(",[]]")),
-                           f"array<array<map<string,{value_type}>>>", JSON_OPTIONS)
-
-    def whole(parsed: Column) -> Column:
-        return (F.size(parsed) == 2) & (F.size(F.element_at(parsed, 2)) == 0)
-
-    return (F.when(text.rlike(_STARTS_OBJECT), F.when(whole(as_object), F.slice(as_object, 1, 1)))
-            .when(text.rlike(_STARTS_ARRAY),
-                  F.when(whole(as_array), F.element_at(as_array, 1))))
+    JSON type, for the type census.
+
+    A lone object is first wrapped in brackets; the text is then parsed once as
+    ``[cell,[]]``. The parse result is bound once (a one-element ``transform``) so that the
+    checks below read it without parsing again: the wrapper must hold exactly the cell and the
+    empty sentinel, and a wrapped lone object exactly one element.
+    """
+    is_object = text.rlike(_STARTS_OBJECT)
+    as_list = F.when(is_object, F.concat(F.lit("["), text, F.lit("]"))) \
+        .when(text.rlike(_STARTS_ARRAY), text)
+    parsed = F.from_json(F.concat(F.lit("["), as_list, F.lit(",[]]")),
+                         f"array<array<map<string,{value_type}>>>", JSON_OPTIONS)
+
+    def checked(wrapper: Column) -> Column:
+        cell = F.element_at(wrapper, 1)
+        whole = (F.size(wrapper) == 2) & (F.size(F.element_at(wrapper, 2)) == 0)
+        return F.when(whole & (~is_object | (F.size(cell) == 1)), cell)
+
+    return F.element_at(F.transform(F.array(parsed), checked), 1)
 
 
 def all_objects(maps: Column) -> Column:
