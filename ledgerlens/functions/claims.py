@@ -24,6 +24,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgerlens import schemas
+from ledgerlens.functions.common import bind
 from ledgerlens.functions.dates import is_impossible_dmy, parse_dmy_date
 from ledgerlens.functions.text import blank_to_null, is_blank
 
@@ -60,7 +61,7 @@ def claim_maps(text: Column, value_type: str = "string") -> Column:
         whole = (F.size(wrapper) == 2) & (F.size(F.element_at(wrapper, 2)) == 0)
         return F.when(whole & (~is_object | (F.size(cell) == 1)), cell)
 
-    return F.element_at(F.transform(F.array(parsed), checked), 1)
+    return bind(parsed, checked)
 
 
 def all_objects(maps: Column) -> Column:

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.common import bind
+
 NO_CLAIMS = -3
 NO_QUALIFYING = -1
 
@@ -38,7 +40,7 @@ def claim_count_last_days(claims: Column | str, as_of: Column, days: int = 180)
     recent = F.filter(claims, lambda c: c["claim_date"].isNotNull()
                       & (F.datediff(as_of, c["claim_date"]) < days))
     n = F.size(F.array_distinct(F.transform(recent, lambda c: c["claim_id"])))
-    return F.when(_no_claims(claims) | (n == 0), F.lit(NO_CLAIMS)).otherwise(n).cast("int")
+    return F.coalesce(bind(n, lambda k: F.when(k > 0, k)), F.lit(NO_CLAIMS)).cast("int")
 
 
 def disbursed_exposure(claims: Column | str,
@@ -53,10 +55,10 @@ def disbursed_exposure(claims: Column | str,
     qualifying = F.filter(claims, lambda c: c["contract_date"].isNotNull()
                           & c["loan_summa"].isNotNull() & c["bank"].isNotNull()
                           & ~F.array_contains(banned, c["bank"]))
-    total = F.aggregate(qualifying, F.lit(0.0), lambda acc, c: acc + c["loan_summa"])
+    summed = bind(qualifying, lambda q: F.when(
+        F.size(q) > 0, F.aggregate(q, F.lit(0.0), lambda acc, c: acc + c["loan_summa"])))
     return (F.when(_no_claims(claims), F.lit(float(NO_CLAIMS)))
-            .when(F.size(qualifying) == 0, F.lit(float(NO_QUALIFYING)))
-            .otherwise(total).cast("double"))
+            .otherwise(F.coalesce(summed, F.lit(float(NO_QUALIFYING)))).cast("double"))
 
 
 def days_since_last_loan(claims: Column | str, as_of: Column,
@@ -70,9 +72,9 @@ def days_since_last_loan(claims: Column | str, as_of: Column,
     claims = _col(claims)
     dated = F.filter(claims, lambda c: c["summa"].isNotNull() & c[date_field].isNotNull())
     latest = F.array_max(F.transform(dated, lambda c: c[date_field]))
-    return (F.when(_no_claims(claims), F.lit(NO_CLAIMS))
-            .when(F.size(dated) == 0, F.lit(NO_QUALIFYING))
-            .otherwise(F.datediff(F.to_date(as_of), latest)).cast("int"))
+    days = bind(latest, lambda d: F.when(d.isNull(), F.lit(NO_QUALIFYING))
+                .otherwise(F.datediff(F.to_date(as_of), d)))
+    return F.when(_no_claims(claims), F.lit(NO_CLAIMS)).otherwise(days).cast("int")
 
 
 def claim_count(claims: Column | str) -> Column:
