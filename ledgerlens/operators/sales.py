@@ -142,10 +142,30 @@ def moving_avg_calendar_months(sales: DataFrame, products: DataFrame) -> DataFra
     return calendar_moving_average(monthly)
 
 
+NULL_KEY_SPREAD = 64
+
+
+def left_join_spreading_null_keys(left: DataFrame, right: DataFrame, key: str,
+                                  spread: int = NULL_KEY_SPREAD) -> DataFrame:
+    """``left`` LEFT JOIN ``right`` ON ``key``, with left rows whose key is null spread over
+    ``spread`` partitions instead of all hashing to one.
+
+    Both sides join on (key, salt): the salt is 0 on the right and on non-null left keys, and a
+    running row number modulo ``spread`` on null left keys (so exact copies spread too); those
+    rows match nothing either way.
+    """
+    salt = F.when(F.col(key).isNull(),
+                  F.pmod(F.monotonically_increasing_id(), F.lit(spread))).otherwise(F.lit(0))
+    l_salted = left.withColumn("_salt", salt.cast("bigint"))
+    r_salted = right.withColumn("_salt", F.lit(0).cast("bigint"))
+    return l_salted.join(r_salted, [key, "_salt"], "left").drop("_salt")
+
+
 def sales_star_join(sales: DataFrame, products: DataFrame, customers: DataFrame,
                     shipping: DataFrame) -> DataFrame:
     """Every sale row (repeats kept) left-joined to its product, its customer (one row per id)
-    and its shipments (a sale shipped twice gives two rows)."""
+    and its shipments (a sale shipped twice gives two rows). Sale rows without a product or
+    customer key are spread over many tasks rather than gathered into one."""
     s = sales.select("transaction_id", "purchase_date", "quantity_purchased", "product_id",
                      "customer_id")
     ship = shipping.select("transaction_id", "shipping_date", "city",
@@ -153,9 +173,9 @@ def sales_star_join(sales: DataFrame, products: DataFrame, customers: DataFrame,
     cust = one_row_per_customer(customers).select(
         "customer_id", F.col("country").alias("customer_country"))
     prod = products.select("product_id", "price")
-    joined = (s.join(ship, "transaction_id", "left")
-              .join(prod, "product_id", "left")
-              .join(cust, "customer_id", "left"))
+    joined = s.join(ship, "transaction_id", "left")
+    joined = left_join_spreading_null_keys(joined, prod, "product_id")
+    joined = left_join_spreading_null_keys(joined, cust, "customer_id")
     return joined.select("transaction_id", "purchase_date", "quantity_purchased", "product_id",
                          "customer_id", "price", "customer_country", "shipping_date", "city",
                          "shipping_country")
