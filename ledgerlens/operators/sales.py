@@ -69,10 +69,11 @@ def _finish(grouped: DataFrame) -> DataFrame:
 def monthly_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Per purchase month: joined sale rows and the exact sum of price * quantity.
 
-    Months are ascending with the null month (null purchase_date) last.
+    Months are ascending with the null month (null purchase_date) last. The result holds one
+    row per calendar month, so it is sorted in a single partition (no range sampling job).
     """
     out = _finish(_priced_monthly(sales, products).groupBy("month_of_transaction"))
-    return out.orderBy(F.col("month_of_transaction").asc_nulls_last())
+    return out.repartition(1).sortWithinPartitions(F.col("month_of_transaction").asc_nulls_last())
 
 
 def monthly_sales_by_category(sales: DataFrame, products: DataFrame) -> DataFrame:
