@@ -47,5 +47,6 @@ def parse_dmy_date(text: Column) -> Column:
 
 
 def is_impossible_dmy(text: Column) -> Column:
-    """Text shaped like ``dd.MM.yyyy`` that names no real date with year 1 or later."""
-    return is_dmy_text(text) & parse_dmy_date(text).isNull()
+    """Text shaped like ``dd.MM.yyyy`` that names no real date with year 1 or later; false
+    (never null) for null text, so it is safe inside ``exists``."""
+    return F.coalesce(is_dmy_text(text) & parse_dmy_date(text).isNull(), F.lit(False))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import claims as claim_fns
-from ledgerlens.functions.dates import DMY_PATTERN
+from ledgerlens.functions.dates import DMY_PATTERN, is_impossible_dmy
 from ledgerlens.functions.features import claim_count
 from ledgerlens.functions.text import BLANK_PATTERN
 from ledgerlens.operators import stats
@@ -142,19 +142,27 @@ def hist_claim_years(flat: DataFrame, bins: int = 100) -> DataFrame:
 
 # ----- JSON type census -----
 
-def _value_type(v: Column, text: Column) -> Column:
-    """Type name of one JSON value after cleaning (blank strings count as null). ``v`` is the
-    value as a variant (its JSON kind), ``text`` the same value as parsed to text (a number's
-    printed form, which tells integers from floats)."""
-    kind = F.upper(F.split(F.schema_of_variant(v), r"[<(]").getItem(0))
-    numeric = ("TINYINT", "SMALLINT", "INT", "BIGINT", "DECIMAL", "DOUBLE", "FLOAT")
+def _value_type(v: Column) -> Column:
+    """Type name of one JSON value after cleaning (blank strings count as null).
+
+    The value arrives as a variant. Spark's JSON-to-variant parser stores a number written
+    without fraction or exponent as an integer type (or, beyond 18 digits, as a decimal of
+    scale 0) and a number written with a fraction as a decimal with trailing zeros removed, so
+    a scale-0 decimal of at most 18 digits was written with a fraction (``15.0``).
+    """
+    schema = F.schema_of_variant(v)
+    kind = F.upper(F.split(schema, r"[<(]").getItem(0))
+    text = F.variant_get(v, "$", "string")
+    precision = F.regexp_extract(schema, r"^DECIMAL\((\d+),", 1).cast("int")
+    scale = F.regexp_extract(schema, r"^DECIMAL\(\d+,(\d+)\)", 1).cast("int")
     return (F.when(v.isNull() | (kind == "VOID"), F.lit("null"))
             .when(kind == "STRING",
                   F.when(text.rlike(BLANK_PATTERN), F.lit("null"))
                   .when(text.rlike(DMY_PATTERN), F.lit("date")).otherwise(F.lit("string")))
             .when(kind == "BOOLEAN", F.lit("boolean"))
-            .when(kind.isin(*numeric),
-                  F.when(text.rlike(r"^-?[0-9]+$"), F.lit("integer")).otherwise(F.lit("float")))
+            .when(kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), F.lit("integer"))
+            .when((kind == "DECIMAL") & (scale == 0) & (precision > 18), F.lit("integer"))
+            .when(kind.isin("DECIMAL", "DOUBLE", "FLOAT"), F.lit("float"))
             .when(kind == "ARRAY", F.lit("array"))
             .when(kind == "OBJECT", F.lit("object"))
             .otherwise(F.lower(kind)))
@@ -162,19 +170,17 @@ def _value_type(v: Column, text: Column) -> Column:
 
 def json_key_types(raw: DataFrame) -> DataFrame:
     """Distinct (key, value_type) over every key of every claim object in cells whose typed
-    claim list is not null."""
-    staged = raw.select(
-        claim_fns.claim_maps(F.col("contracts")).alias("_maps"),
-        claim_fns.claim_maps(F.col("contracts"), "variant").alias("_vmaps"))
-    # Cells whose typed list is null explode to nothing. Outer explode plus a filter on the
-    # generated index: a plain explode makes the optimizer copy the parse into a filter.
-    valid = F.when(claim_fns.normalize(F.col("_maps")).isNotNull(), F.col("_vmaps"))
-    entries = (staged.select("_maps", F.posexplode_outer(valid).alias("i", "m"))
-               .where(F.col("i").isNotNull())
-               .select(F.element_at("_maps", F.col("i") + 1).alias("sm"),
-                       F.explode("m").alias("key", "v")))
-    return entries.select("key", _value_type(F.col("v"), F.col("sm")[F.col("key")])
-                          .alias("value_type")).distinct()
+    claim list is not null. Each cell is parsed once, into variant values."""
+    staged = raw.select(claim_fns.claim_maps(F.col("contracts"), "variant").alias("_vmaps"))
+    impossible = F.exists("_vmaps", lambda m: F.exists(
+        F.map_values(m), lambda v: is_impossible_dmy(F.variant_get(v, "$", "string"))))
+    # Cells whose typed list would be null explode to nothing. Outer explode plus a filter on
+    # the generated column: a plain explode makes the optimizer copy the parse into a filter.
+    valid = F.when(claim_fns.all_objects(F.col("_vmaps")) & ~impossible, F.col("_vmaps"))
+    entries = (staged.select(F.explode_outer(valid).alias("m"))
+               .where(F.col("m").isNotNull())
+               .select(F.explode("m").alias("key", "v")))
+    return entries.select("key", _value_type(F.col("v")).alias("value_type")).distinct()
 
 
 def json_value_types(raw: DataFrame) -> DataFrame:

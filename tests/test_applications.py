@@ -116,3 +116,19 @@ def test_monthly_summary_and_bank_exposure(spark, sf_dir):
         g = got[k]
         assert g[0] == n and g[1] == len(ids)
         assert (g[2] is None and total is None) or abs(g[2] - total) <= 1e-6 * max(1.0, abs(total))
+
+
+def test_json_null_values_do_not_void_the_list(spark):
+    # Made-up cells: JSON nulls next to valid values, and an impossible date next to a null.
+    from ledgerlens.operators import applications as ops
+    from ledgerlens.schemas import LOAN_APPLICATIONS_RAW
+    cells = [(1, None, '[{"claim_id": 1, "bank": null, "claim_date": "01.02.2024", "summa": 10}]'),
+             (2, None, '{"claim_id": null, "claim_date": "31.02.2024", "bank": null}'),
+             (3, None, '[{"tags": [null], "comment": null}]')]
+    raw = spark.createDataFrame(cells, LOAN_APPLICATIONS_RAW)
+    got = {r.id: r.claims for r in ops.normalize_claims(raw).collect()}
+    assert got[1] is not None and got[1][0].bank is None and got[1][0].summa == 10.0
+    assert got[2] is None
+    assert got[3] is not None and got[3][0].claim_id is None
+    for cells_id, text in ((i, c) for i, _, c in cells):
+        assert (model.typed_claims(text) is None) == (got[cells_id] is None)

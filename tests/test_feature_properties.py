@@ -15,10 +15,11 @@ AS_OF = dt.date(2024, 2, 14)
 dates = st.one_of(st.just(""), st.dates(dt.date(2015, 1, 1), dt.date(2024, 3, 1)).map(
     lambda d: d.strftime("%d.%m.%Y")), st.sampled_from(["31.02.2021", "2023-01-05", " "]))
 claim = st.fixed_dictionaries({
-    "claim_id": st.one_of(st.integers(1, 5), st.sampled_from(["1", "2", "", "  "])),
+    "claim_id": st.one_of(st.none(), st.integers(1, 5), st.sampled_from(["1", "2", "", "  "])),
     "claim_date": dates, "contract_date": dates,
-    "bank": st.sampled_from(["TBC", "LIZ", "lom", " 003", "", "SUG", "MKO"]),
-    "summa": st.one_of(st.just(""), st.integers(0, 10 ** 6), st.sampled_from(["250", "12.5", "x"])),
+    "bank": st.one_of(st.none(), st.sampled_from(["TBC", "LIZ", "lom", " 003", "", "SUG", "MKO"])),
+    "summa": st.one_of(st.none(), st.just(""), st.integers(0, 10 ** 6),
+                       st.sampled_from(["250", "12.5", "x"])),
     "loan_summa": st.one_of(st.just(""), st.integers(0, 10 ** 5), st.floats(0, 1e5, allow_nan=False)),
 })
 cell = st.one_of(st.none(), st.just(""), st.just("[]"), st.just("[null]"),

@@ -259,3 +259,17 @@ def test_feature_summaries(spark, sf_dir):
     for i, a, c in raw_rows(sf_dir):
         groups[i].append((a, c))
     assert dup == {i: (len(v), len(set(v))) for i, v in groups.items() if len(v) > 1}
+
+
+def test_census_number_literals(spark):
+    # Made-up claim cells covering each value type, including fraction-written whole numbers.
+    from ledgerlens.operators import profiling
+    from ledgerlens.schemas import LOAN_APPLICATIONS_RAW
+    text = ('[{"a": 15.0, "b": 15, "c": 12345678901234567890123, "d": 1e3, "e": "01.02.2020",'
+            ' "f": " ", "g": null, "h": [1], "i": {"x": 1}, "j": true, "k": "txt", "l": -0.50}]')
+    raw = spark.createDataFrame([(1, None, text), (2, None, '[{"z": "31.02.2020", "y": 1.5}]')],
+                                LOAN_APPLICATIONS_RAW)
+    got = {tuple(r) for r in profiling.json_key_types(raw).collect()}
+    assert got == {("a", "float"), ("b", "integer"), ("c", "integer"), ("d", "float"),
+                   ("e", "date"), ("f", "null"), ("g", "null"), ("h", "array"), ("i", "object"),
+                   ("j", "boolean"), ("k", "string"), ("l", "float")}
