@@ -53,10 +53,11 @@ def create_database(spark: SparkSession, database: str, location: str | None = N
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
 
 
-def table_ddl(database: str, table: str, buckets: int = DEFAULT_BUCKETS,
+def table_ddl(database: str, table: str, buckets: int | None = DEFAULT_BUCKETS,
               text_limits: bool = True) -> str:
     """CREATE TABLE statement of a warehouse table. Without ``text_limits`` the text columns
-    are plain STRING, for loads that must keep every raw row as it is."""
+    are plain STRING, for loads that must keep every raw row as it is; with ``buckets=None``
+    the table is not bucketed (month partitions only)."""
     def sql_type(t: str) -> str:
         return "STRING" if (not text_limits and t.startswith("varchar")) else t.upper()
     cols = [f"`{c}` {sql_type(t)}{' NOT NULL' if nn else ''}"
@@ -65,7 +66,7 @@ def table_ddl(database: str, table: str, buckets: int = DEFAULT_BUCKETS,
     if table in schemas.MONTH_ROUTING_DATE:
         cols.append(f"`{schemas.PARTITION_COLUMN}` STRING")
         layout += f" PARTITIONED BY (`{schemas.PARTITION_COLUMN}`)"
-    if table in BUCKETED:
+    if table in BUCKETED and buckets:
         key = BUCKETED[table]
         layout += f" CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {buckets} BUCKETS"
     return (f"CREATE TABLE {qualified(database, table)} ({', '.join(cols)}) "
@@ -73,7 +74,7 @@ def table_ddl(database: str, table: str, buckets: int = DEFAULT_BUCKETS,
 
 
 def create_warehouse_tables(spark: SparkSession, database: str,
-                            buckets: int = DEFAULT_BUCKETS,
+                            buckets: int | None = DEFAULT_BUCKETS,
                             tables: Sequence[str] = tuple(schemas.WAREHOUSE_COLUMNS),
                             text_limits: bool = True) -> None:
     """Drop (if present) and create the warehouse tables, empty."""
@@ -121,21 +122,22 @@ def insert_by_name(df: DataFrame, database: str, table: str, overwrite: bool = F
     spark = df.sparkSession
     target = qualified(database, table)
     aligned = align_to_table(df, database, table)
-    if table in BUCKETED:
+    n = buckets or _bucket_count(spark, database, table)
+    if table in BUCKETED and n:
         # Hash rows into exactly the bucket count on the bucket key, so a task normally writes
         # one bucket; as a rebalance, adaptive execution splits a bucket that holds a hot key
         # over several tasks (several files for that bucket) instead of one straggler.
-        n = buckets or _bucket_count(spark, database, table)
         aligned = aligned.hint("rebalance", n, BUCKETED[table])
     elif table in schemas.MONTH_ROUTING_DATE:
         aligned = aligned.hint("rebalance", schemas.PARTITION_COLUMN)
     aligned.write.insertInto(target, overwrite=overwrite)
 
 
-def _bucket_count(spark: SparkSession, database: str, table: str) -> int:
+def _bucket_count(spark: SparkSession, database: str, table: str) -> int | None:
+    """The table's declared bucket count, or None when it is not bucketed (catalog only)."""
     info = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(database, table)}")
     row = info.where(F.col("col_name") == "Num Buckets").select("data_type").first()
-    return int(row[0]) if row else DEFAULT_BUCKETS
+    return int(row[0]) if row and int(row[0]) > 0 else None
 
 
 def partition_row_counts(spark: SparkSession, database: str,
@@ -154,9 +156,13 @@ def partition_row_counts(spark: SparkSession, database: str,
 
 
 def load_monthly_partitions(spark: SparkSession, facts: Mapping[str, DataFrame], database: str,
-                            buckets: int = DEFAULT_BUCKETS) -> None:
+                            buckets: int | None = None) -> None:
     """Replace the fact tables with ``facts`` (table name -> rows), routed to month
-    partitions; every row is written once, repeats included, text kept as it is."""
+    partitions; every row is written once, repeats included, text kept as it is.
+
+    Without ``buckets`` the tables are partitioned by month only, and rows are rebalanced by
+    month before the write so each month is written by as few tasks as its size needs.
+    """
     create_warehouse_tables(spark, database, buckets, tables=list(facts), text_limits=False)
     for table, df in facts.items():
         insert_by_name(df, database, table, buckets=buckets)
