@@ -16,7 +16,6 @@ from ledgerlens.functions.features import claim_count
 from ledgerlens.functions.text import BLANK_PATTERN
 from ledgerlens.operators import stats
 
-PROFILE_COLUMNS = ("id", "application_date", "contracts")
 CLAIM_STAT_COLUMNS = ("summa", "loan_summa", "claim_date", "contract_date")
 
 

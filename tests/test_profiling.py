@@ -1,6 +1,5 @@
 import collections
 import datetime as dt
-import json
 import math
 import statistics
 from fractions import Fraction

@@ -2,10 +2,8 @@ import collections
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck_for
-from ledgerlens import schemas
 from ledgerlens.plans import warehouse_jobs as jobs
 from ledgerlens.sources import warehouse as wh
 from ledgerlens.sources.tables import read_table
