@@ -302,3 +302,19 @@ def claim_bank_exposure_by_month(flat: DataFrame) -> DataFrame:
                 F.count(F.lit(1)).alias("disbursed_claims"),
                 F.count_distinct("id").alias("applications"),
                 F.sum("loan_summa").alias("total_loan_summa")))
+
+
+def feature_drift_by_month(features: DataFrame, names: Sequence[str] = FEATURES) -> DataFrame:
+    """Per arrival month (null when the date does not parse) and feature: applications, the
+    mean of values other than the -3/-1 sentinels and null, and the shares of -3 and -1.
+    Shows whether scores drift as new applications arrive."""
+    stack = ", ".join(f"'{n}', CAST(`{n}` AS DOUBLE)" for n in names)
+    long = features.select(F.trunc("application_date", "month").alias("application_month"),
+                           F.expr(f"stack({len(names)}, {stack}) AS (feature, value)"))
+    v = F.col("value")
+    real = F.when(v.isNotNull() & (v != -3) & (v != -1), v)
+    n = F.count(F.lit(1))
+    return long.groupBy("application_month", "feature").agg(
+        n.alias("applications"), F.avg(real).alias("mean_value"),
+        (F.count_if(v == -3) / n).alias("no_claims_share"),
+        (F.count_if(v == -1) / n).alias("no_qualifying_share"))

@@ -152,3 +152,7 @@ def application_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame
 
 def claim_bank_exposure_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.claim_bank_exposure_by_month(_flat(spark, data_dir))
+
+
+def feature_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.feature_drift_by_month(scored_applications(spark, data_dir))

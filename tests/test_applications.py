@@ -132,3 +132,22 @@ def test_json_null_values_do_not_void_the_list(spark):
     assert got[3] is not None and got[3][0].claim_id is None
     for cells_id, text in ((i, c) for i, _, c in cells):
         assert (model.typed_claims(text) is None) == (got[cells_id] is None)
+
+
+def test_feature_drift_by_month(spark, sf_dir):
+    scored = [tuple(r) for r in jobs.scored_applications(spark, sf_dir).collect()]
+    names = ("tot_claim_cnt_l180", "disb_bank_loan_wo_tbc", "day_sinlastloan")
+    groups = collections.defaultdict(list)
+    for row in scored:
+        month = row[1].date().replace(day=1) if row[1] else None
+        for k, n in enumerate(names):
+            groups[(month, n)].append(row[2 + k])
+    got = {(r.application_month, r.feature): r for r in jobs.feature_drift_by_month(spark, sf_dir).collect()}
+    assert set(got) == set(groups)
+    for key, vals in groups.items():
+        r = got[key]
+        real = [float(v) for v in vals if v is not None and v not in (-3, -1)]
+        assert r.applications == len(vals)
+        assert (r.mean_value is None and not real) or abs(r.mean_value - sum(real) / len(real)) < 1e-6
+        assert abs(r.no_claims_share - sum(v == -3 for v in vals) / len(vals)) < 1e-12
+        assert abs(r.no_qualifying_share - sum(v == -1 for v in vals) / len(vals)) < 1e-12
