@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import features as feature_fns
 from ledgerlens.operators import applications as ops
 from ledgerlens.operators import quality
-from ledgerlens.sources.tables import read_applications_raw
+from ledgerlens.sources.tables import read_applications_raw, read_table
 
 AS_OF = ops.DEFAULT_AS_OF
 
@@ -32,7 +32,8 @@ def _flat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_application_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.parse_application_dates(_raw(spark, data_dir))
+    # Date parsing is a cheap projection: the table is read as it is, without spreading.
+    return ops.parse_application_dates(read_table(spark, data_dir, "loan_applications"))
 
 
 def parse_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,7 @@ def flatten_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def application_id_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.repeated_rows_by_key(_raw(spark, data_dir), "id",
+    return quality.repeated_rows_by_key(read_table(spark, data_dir, "loan_applications"), "id",
                                         ["application_date", "contracts"])
 
 
