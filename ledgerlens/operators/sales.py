@@ -143,22 +143,45 @@ def moving_avg_calendar_months(sales: DataFrame, products: DataFrame) -> DataFra
     return calendar_moving_average(monthly)
 
 
-NULL_KEY_SPREAD = 64
+KEY_SPREAD = 64
+HOT_KEY_SHARE = 0.01
 
 
-def left_join_spreading_null_keys(left: DataFrame, right: DataFrame, key: str,
-                                  spread: int = NULL_KEY_SPREAD) -> DataFrame:
-    """``left`` LEFT JOIN ``right`` ON ``key``, with left rows whose key is null spread over
-    ``spread`` partitions instead of all hashing to one.
+def hot_keys(df: DataFrame, key: str, min_share: float = HOT_KEY_SHARE) -> list:
+    """Non-null values of ``key`` held by at least ``min_share`` of the rows of ``df``.
 
-    Both sides join on (key, salt): the salt is 0 on the right and on non-null left keys, and a
-    running row number modulo ``spread`` on null left keys (so exact copies spread too); those
-    rows match nothing either way.
+    One partial aggregate over the key column; the result has at most ``1 / min_share`` values
+    by construction (the ``limit`` only enforces that bound), so collecting it is safe.
     """
-    salt = F.when(F.col(key).isNull(),
+    total = df.agg(F.count(F.lit(1))).scalar()
+    counts = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+              .where(F.col("n") >= total * F.lit(min_share)))
+    return [r[0] for r in counts.select(key).limit(int(1 / min_share)).collect()]
+
+
+def left_join_spreading_keys(left: DataFrame, right: DataFrame, key: str, hot: list | None = None,
+                             spread: int = KEY_SPREAD) -> DataFrame:
+    """``left`` LEFT JOIN ``right`` ON ``key``, with the rows of null keys and of ``hot`` keys
+    spread over ``spread`` partitions instead of each gathering in one task.
+
+    Both sides join on (key, salt). Left rows with a null or hot key get a running row number
+    modulo ``spread`` as salt (so exact copies spread too), other rows salt 0. The right rows
+    of hot keys are repeated once per salt value -- at most ``len(hot) * spread`` extra rows --
+    and other right rows get salt 0. Null keys match nothing either way.
+    """
+    hot = list(hot or [])
+    left_hot = F.col(key).isin(hot) if hot else F.lit(False)
+    salt = F.when(F.col(key).isNull() | left_hot,
                   F.pmod(F.monotonically_increasing_id(), F.lit(spread))).otherwise(F.lit(0))
     l_salted = left.withColumn("_salt", salt.cast("bigint"))
-    r_salted = right.withColumn("_salt", F.lit(0).cast("bigint"))
+    if hot:
+        right_hot = F.col(key).isin(hot)
+        r_salted = (right.where(~right_hot).withColumn("_salt", F.lit(0).cast("bigint"))
+                    .unionByName(right.where(right_hot).withColumn(
+                        "_salt", F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                                      F.lit(spread - 1).cast("bigint"))))))
+    else:
+        r_salted = right.withColumn("_salt", F.lit(0).cast("bigint"))
     return l_salted.join(r_salted, [key, "_salt"], "left").drop("_salt")
 
 
@@ -166,7 +189,8 @@ def sales_star_join(sales: DataFrame, products: DataFrame, customers: DataFrame,
                     shipping: DataFrame) -> DataFrame:
     """Every sale row (repeats kept) left-joined to its product, its customer (one row per id)
     and its shipments (a sale shipped twice gives two rows). Sale rows without a product or
-    customer key are spread over many tasks rather than gathered into one."""
+    customer key, and rows of a product or customer holding at least 1 % of the sales, are
+    spread over many tasks rather than gathered into one."""
     s = sales.select("transaction_id", "purchase_date", "quantity_purchased", "product_id",
                      "customer_id")
     ship = shipping.select("transaction_id", "shipping_date", "city",
@@ -175,8 +199,8 @@ def sales_star_join(sales: DataFrame, products: DataFrame, customers: DataFrame,
         "customer_id", F.col("country").alias("customer_country"))
     prod = products.select("product_id", "price")
     joined = s.join(ship, "transaction_id", "left")
-    joined = left_join_spreading_null_keys(joined, prod, "product_id")
-    joined = left_join_spreading_null_keys(joined, cust, "customer_id")
+    joined = left_join_spreading_keys(joined, prod, "product_id", hot_keys(s, "product_id"))
+    joined = left_join_spreading_keys(joined, cust, "customer_id", hot_keys(s, "customer_id"))
     return joined.select("transaction_id", "purchase_date", "quantity_purchased", "product_id",
                          "customer_id", "price", "customer_country", "shipping_date", "city",
                          "shipping_country")

@@ -92,3 +92,21 @@ def test_hot_product_is_aggregated_before_the_join(spark):
             .groupBy(F.trunc("purchase_date", "month").alias("m"))
             .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("price") * F.col("quantity_purchased")).alias("s")))
     assert sorted((r.m, r.n, r.s) for r in want.collect()) == sorted(tuple(r) for r in out.collect())
+
+
+def test_star_join_spreads_hot_and_null_keys(spark):
+    # Made-up skewed sales: product 17 in a third of the rows, some rows without keys.
+    from ledgerlens.operators.sales import hot_keys, left_join_spreading_keys
+    sales_df = spark.range(0, 3000).select(
+        F.col("id").alias("transaction_id"),
+        F.when(F.col("id") % 10 == 0, F.lit(None)).otherwise(F.col("id") % 40).alias("customer_id"),
+        F.when(F.col("id") % 3 == 0, F.lit(17)).when(F.col("id") % 7 == 0, F.lit(None))
+        .otherwise(F.col("id") % 200).alias("product_id"))
+    products = spark.range(0, 150).select(F.col("id").alias("product_id"),
+                                          (F.col("id") * 2).alias("price"))
+    assert 17 in hot_keys(sales_df, "product_id")
+    got = left_join_spreading_keys(sales_df, products, "product_id", hot_keys(sales_df, "product_id"))
+    want = sales_df.join(products, "product_id", "left")
+    cols = ["transaction_id", "customer_id", "product_id", "price"]
+    assert sorted(map(tuple, got.select(cols).collect()), key=repr) == \
+        sorted(map(tuple, want.select(cols).collect()), key=repr)
