@@ -1,16 +1,23 @@
 """Warehouse jobs: each builds its tables in a fresh database under the checkpoint directory,
-from the raw tables under ``data_dir``, and returns what it reports."""
+from the raw tables under ``data_dir``, and returns what it reports.
+
+The validated load also runs against a named database:
+
+    python -m ledgerlens.plans.warehouse_jobs DATA_DIR DATABASE [--location PATH] [--buckets N]
+"""
 
 from __future__ import annotations
 
+import argparse
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import schemas
 from ledgerlens.operators import keys
-from ledgerlens.session import scratch_path, unique_name
+from ledgerlens.session import build_session, scratch_path, unique_name
 from ledgerlens.sources import warehouse as wh
 from ledgerlens.sources.tables import read_sales_tables, read_table
 
@@ -100,6 +107,27 @@ def surrogate_keys(spark: SparkSession, data_dir: str, existing_max: int = 0) ->
     return keys.assign_serial_keys(sales, "new_transaction_id", existing_max)
 
 
+def main(argv: list[str] | None = None) -> None:
+    """Validate the raw tables under DATA_DIR and load them into DATABASE (tables replaced)."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir")
+    parser.add_argument("database")
+    parser.add_argument("--location", help="database location, for a new database")
+    parser.add_argument("--buckets", type=int, default=wh.DEFAULT_BUCKETS)
+    args = parser.parse_args(argv)
+    logging.basicConfig(level=logging.INFO)
+    spark = build_session()
+    wh.create_database(spark, args.database, args.location)
+    report = wh.load_sales_warehouse(spark, read_sales_tables(spark, args.data_dir),
+                                     args.database, args.buckets)
+    for row in report.collect():
+        logging.getLogger(__name__).info("%s", row.asDict())
+
+
+if __name__ == "__main__":
+    main()
+
+
 # DuckDB statements over the raw tables stating what the jobs above report.
 _ROUTE = ("CASE WHEN {d} >= DATE '2020-01-01' AND {d} < DATE '2024-01-01' "
           "THEN strftime({d}, '%Y-%m') ELSE 'extra' END")
