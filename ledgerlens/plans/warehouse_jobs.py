@@ -124,9 +124,6 @@ def main(argv: list[str] | None = None) -> None:
         logging.getLogger(__name__).info("%s", row.asDict())
 
 
-if __name__ == "__main__":
-    main()
-
 
 # DuckDB statements over the raw tables stating what the jobs above report.
 _ROUTE = ("CASE WHEN {d} >= DATE '2020-01-01' AND {d} < DATE '2024-01-01' "
@@ -187,3 +184,7 @@ SALES_WAREHOUSE_LOAD_SQL = "SELECT table_name, CAST(rows_read AS BIGINT) AS rows
                                 "shipping_details": {"shipping_address": 255, "city": 100, "country": 100},
                                 "sales_transactions": {}}[t]))
         for t in ("customers", "products", "sales_transactions", "shipping_details")) + ")"
+
+
+if __name__ == "__main__":
+    main()
