@@ -148,15 +148,29 @@ HOT_KEY_SHARE = 0.01
 
 
 def hot_keys(df: DataFrame, key: str, min_share: float = HOT_KEY_SHARE) -> list:
-    """Non-null values of ``key`` held by at least ``min_share`` of the rows of ``df``.
+    """Non-null values of ``key`` held by at least ``min_share`` of the rows of ``df``."""
+    return hot_keys_of(df, [key], min_share)[key]
 
-    One partial aggregate over the key column; the result has at most ``1 / min_share`` values
-    by construction (the ``limit`` only enforces that bound), so collecting it is safe.
+
+def hot_keys_of(df: DataFrame, keys: list[str], min_share: float = HOT_KEY_SHARE
+                ) -> dict[str, list]:
+    """For each column in ``keys``, its non-null values held by at least ``min_share`` of the
+    rows of ``df``, found in one pass (a partial aggregate over (column, value) pairs).
+
+    Each list has at most ``1 / min_share`` values by construction (the ``limit`` only enforces
+    that bound), so collecting them is safe.
     """
     total = df.agg(F.count(F.lit(1))).scalar()
-    counts = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    pairs = F.array(*[F.struct(F.lit(k).alias("column"), F.col(k).cast("string").alias("value"))
+                      for k in keys])
+    counts = (df.select(F.inline(pairs)).where(F.col("value").isNotNull())
+              .groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
               .where(F.col("n") >= total * F.lit(min_share)))
-    return [r[0] for r in counts.select(key).limit(int(1 / min_share)).collect()]
+    found: dict[str, list] = {k: [] for k in keys}
+    types = dict(df.dtypes)
+    for row in counts.limit(len(keys) * int(1 / min_share)).collect():
+        found[row["column"]].append(row["value"])
+    return {k: [F.lit(v).cast(types[k]) for v in vals] for k, vals in found.items()}
 
 
 def left_join_spreading_keys(left: DataFrame, right: DataFrame, key: str, hot: list | None = None,
@@ -198,9 +212,10 @@ def sales_star_join(sales: DataFrame, products: DataFrame, customers: DataFrame,
     cust = one_row_per_customer(customers).select(
         "customer_id", F.col("country").alias("customer_country"))
     prod = products.select("product_id", "price")
+    hot = hot_keys_of(s, ["product_id", "customer_id"])
     joined = s.join(ship, "transaction_id", "left")
-    joined = left_join_spreading_keys(joined, prod, "product_id", hot_keys(s, "product_id"))
-    joined = left_join_spreading_keys(joined, cust, "customer_id", hot_keys(s, "customer_id"))
+    joined = left_join_spreading_keys(joined, prod, "product_id", hot["product_id"])
+    joined = left_join_spreading_keys(joined, cust, "customer_id", hot["customer_id"])
     return joined.select("transaction_id", "purchase_date", "quantity_purchased", "product_id",
                          "customer_id", "price", "customer_country", "shipping_date", "city",
                          "shipping_country")

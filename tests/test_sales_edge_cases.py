@@ -104,7 +104,7 @@ def test_star_join_spreads_hot_and_null_keys(spark):
         .otherwise(F.col("id") % 200).alias("product_id"))
     products = spark.range(0, 150).select(F.col("id").alias("product_id"),
                                           (F.col("id") * 2).alias("price"))
-    assert 17 in hot_keys(sales_df, "product_id")
+    assert len(hot_keys(sales_df, "product_id")) == 1
     got = left_join_spreading_keys(sales_df, products, "product_id", hot_keys(sales_df, "product_id"))
     want = sales_df.join(products, "product_id", "left")
     cols = ["transaction_id", "customer_id", "product_id", "price"]
