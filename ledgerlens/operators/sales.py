@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.stats import quantiles_from_counts, value_counts
+
 
 def month_start(date_col: Column | str) -> Column:
     """First day of the month of a date; null for a null date."""
@@ -364,3 +366,33 @@ FROM sales_transactions s
 WHERE NOT EXISTS (SELECT 1 FROM shipping_details h WHERE h.transaction_id = s.transaction_id)
 GROUP BY transaction_id
 """
+
+
+LATE_AFTER_DAYS = 10
+
+
+def shipments_by_city_month(sales: DataFrame, shipping: DataFrame,
+                            late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per city as stored and shipping month (null for a null shipping date): shipments, those
+    with a known delay, the exact median delay (interpolated) and the share of late ones.
+
+    The delay of a shipment is measured from the earliest purchase date among the sale rows of
+    its transaction id (sales are first reduced to one row per id, a partial aggregate); it is
+    unknown when either date is missing or no sale row exists. Late means more than
+    ``late_after_days`` days.
+    """
+    purchased = sales.groupBy("transaction_id").agg(F.min("purchase_date").alias("purchase_date"))
+    rows = (shipping.select("transaction_id", "city", "shipping_date")
+            .join(purchased, "transaction_id", "left")
+            .select(F.struct("city", month_start("shipping_date").alias("shipping_month"))
+                    .alias("grp"),
+                    F.datediff("shipping_date", "purchase_date").alias("delay")))
+    counts = rows.groupBy("grp").agg(
+        F.count(F.lit(1)).alias("shipments"), F.count("delay").alias("dated"),
+        F.count_if(F.col("delay") > late_after_days).alias("late"))
+    median = quantiles_from_counts(value_counts(rows, "grp", "delay"), [0.5], "grp", "delay")
+    out = counts.join(median.select("grp", F.col("quantile").alias("median_delay")), "grp", "left")
+    return out.select(
+        F.col("grp.city").alias("city"), F.col("grp.shipping_month").alias("shipping_month"),
+        "shipments", "dated", "median_delay",
+        F.when(F.col("dated") > 0, F.col("late") / F.col("dated")).alias("late_share"))

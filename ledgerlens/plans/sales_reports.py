@@ -77,3 +77,8 @@ def repeated_sale_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeated_rows_by_key(
         _t(spark, data_dir, "sales_transactions"), "transaction_id",
         ["customer_id", "product_id", "purchase_date", "quantity_purchased"])
+
+
+def shipments_by_city_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.shipments_by_city_month(_t(spark, data_dir, "sales_transactions"),
+                                         _t(spark, data_dir, "shipping_details"))

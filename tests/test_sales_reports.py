@@ -25,3 +25,27 @@ CASES = [
 def test_report_matches_sql(spark, data_root, job, sql, folder):
     data_dir = f"{data_root}/{folder}"
     assert_same_rows(job(spark, data_dir), duck_for(data_dir), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_shipments_by_city_month(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    con = duck_for(d)
+    want = {(r[0], r[1]): r[2:] for r in con.sql("""
+        WITH p AS (SELECT transaction_id, min(purchase_date) AS purchase_date
+                   FROM sales_transactions GROUP BY 1),
+             r AS (SELECT h.city, CAST(date_trunc('month', h.shipping_date) AS DATE) AS m,
+                          h.shipping_date - p.purchase_date AS delay
+                   FROM shipping_details h LEFT JOIN p USING (transaction_id))
+        SELECT city, m, count(*), count(delay), quantile_cont(delay, 0.5),
+               CASE WHEN count(delay) > 0
+                    THEN count(*) FILTER (WHERE delay > 10) / count(delay) END
+        FROM r GROUP BY 1, 2""").fetchall()}
+    got = {(r.city, r.shipping_month): (r.shipments, r.dated, r.median_delay, r.late_share)
+           for r in sales_reports.shipments_by_city_month(spark, d).collect()}
+    assert set(got) == set(want)
+    for k, w in want.items():
+        g = got[k]
+        assert g[:2] == w[:2], k
+        assert (g[2] is None and w[2] is None) or abs(g[2] - w[2]) < 1e-9, (k, g, w)
+        assert (g[3] is None and w[3] is None) or abs(g[3] - w[3]) < 1e-12, (k, g, w)
