@@ -1,0 +1,50 @@
+"""Connected components by alternating large-star and small-star steps.
+
+Each step is a grouped minimum and a join, so no component is ever held by one task, and a node
+with very many links is only ever joined to one small row. The links left after every round are
+checkpointed in the shared folder; a round that changes nothing ends the search.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerlens.session import checkpointed
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest node around it."""
+    around = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = around.groupBy("a").agg(F.min("b").alias("least"))
+    return (around.join(least, "a").where("b > a")
+            .select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct())
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link every smaller neighbour of a node, and the node, to the smallest of them."""
+    least = links.groupBy("a").agg(F.min("b").alias("least"))
+    moved = links.join(least, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return moved.unionByName(least.select("a", F.col("least").alias("b"))).distinct()
+
+
+def _state(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node, root`` for every node of ``links(a, b)``: ``root`` is the smallest node reachable.
+
+    Links have no direction; repeated links and links of a node to itself change nothing, and a
+    node without any other link is not listed. Links with a null end are ignored.
+    """
+    links = checkpointed(links.where("a <> b").select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    state = _state(links)
+    while state[0]:
+        links = checkpointed(_small_star(_large_star(links)))
+        before, state = state, _state(links)
+        if state == before:
+            break
+    return links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
+        links.select(F.col("b").alias("node"), F.col("b").alias("root"))).distinct()
