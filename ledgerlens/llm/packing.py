@@ -10,6 +10,7 @@ follows from the token counts alone; the next block starts from there, without w
 from __future__ import annotations
 
 import math
+import os
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -27,7 +28,7 @@ BLOCK_TOKENS = 1 << 22
 #: A source places at least this many tokens at a time, if its document has them.
 LEAST_PIECE = 256
 #: Words whose ids a worker remembers; beyond that it starts over.
-WORDS_KEPT = 400_000
+WORDS_KEPT = 200_000
 
 
 class WordTokenizer:
@@ -38,6 +39,8 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str):
+        # Spark already runs a worker on each core; more threads only cost memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         probe = self._encode(["so it's", "so", "it's", " \n\t"])
         self.by_word = probe[0] == probe[1] + probe[2] and not probe[3]
