@@ -35,7 +35,7 @@ _STARTS_OBJECT = r"^[ \t\r\n]*\{"
 _STARTS_ARRAY = r"^[ \t\r\n]*\["
 
 # A decimal number as text: what a JSON number prints as, or a numeric string.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def claim_maps(text: Column, value_type: str = "string") -> Column:
@@ -83,7 +83,9 @@ def has_impossible_date(maps: Column) -> Column:
 
 
 def _amount(text: Column) -> Column:
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    """The number; null for other text and for numbers beyond the range of a double."""
+    value = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def typed_claim(m: Column) -> Column:

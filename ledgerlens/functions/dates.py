@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # yyyy-MM-dd, optionally 'T' or one space and HH:mm[:ss[.f{1,6}]], optionally 'Z' or +-HH:mm.
 ISO_LOCAL_PATTERN = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
                      r"(?:[T ]([0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6})?)?)"
-                     r"(?:Z|[+-][0-9]{2}:[0-9]{2})?)?$")
+                     r"(?:Z|[+-][0-9]{2}:[0-9]{2})?)?\z")
 
 # Day-first claim dates: dd.MM.yyyy with a plausible day and month.
 DMY_PATTERN = r"^([0-2][0-9]|3[0-1])\.(0[1-9]|1[0-2])\.[0-9]{4}$"

@@ -150,14 +150,19 @@ def _as_of(as_of: dt.date | str | Column) -> Column:
 
 def with_credit_features(apps: DataFrame, as_of: dt.date | str | Column = DEFAULT_AS_OF,
                          excluded_banks: Sequence[str] = feature_fns.EXCLUDED_BANKS,
-                         days_reference: str = "first") -> DataFrame:
+                         days_reference: str = "first",
+                         reference_time: Column | None = None) -> DataFrame:
     """Add the three credit features to typed applications.
 
     ``days_reference`` chooses the time that ``day_sinlastloan`` is measured from: 'first'
-    (the first application's date, shared by all rows) or 'own' (each row's own date).
+    (the first application's date, shared by all rows) or 'own' (each row's own date). When
+    ``apps`` is only part of a file, ``reference_time`` gives the first application's time.
     """
     base = apps
-    if days_reference == "first":
+    if days_reference == "first" and reference_time is not None:
+        base = apps.withColumn("reference_time", reference_time)
+        reference = F.col("reference_time")
+    elif days_reference == "first":
         base = with_first_application_time(apps)
         reference = F.col("reference_time")
     elif days_reference == "own":

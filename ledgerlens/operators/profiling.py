@@ -106,9 +106,9 @@ def describe_claims(flat: DataFrame, approx: bool = False) -> DataFrame:
     """Claim total and per-field statistics of summa, loan_summa, claim_date, contract_date
     (dates as days since 1970; no standard deviation for dates)."""
     d = stats.describe_long(claim_values_long(flat), CLAIM_STAT_COLUMNS, approx=approx,
-                            std_columns=["summa", "loan_summa"])
-    total = flat.agg(F.count(F.lit(1)).alias("total_claims")).scalar()
-    return d.withColumn("total_claims", total).select(
+                            std_columns=["summa", "loan_summa"], with_rows=True)
+    # Every claim gives one row for each column, null or not.
+    return d.withColumnRenamed("rows", "total_claims").select(
         "column_name", "total_claims", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
@@ -170,6 +170,8 @@ def _value_type(v: Column) -> Column:
 def json_key_types(raw: DataFrame) -> DataFrame:
     """Distinct (key, value_type) over every key of every claim object in cells whose typed
     claim list is not null. Each cell is parsed once, into variant values."""
+    # Nested objects may repeat a key; only the claims' own keys are looked at.
+    raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     staged = raw.select(claim_fns.claim_maps(F.col("contracts"), "variant").alias("_vmaps"))
     impossible = F.exists("_vmaps", lambda m: F.exists(
         F.map_values(m), lambda v: is_impossible_dmy(F.variant_get(v, "$", "string"))))

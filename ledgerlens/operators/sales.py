@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.stats import quantiles_from_counts, value_counts
+from ledgerlens.session import checkpointed
 
 
 def month_start(date_col: Column | str) -> Column:
@@ -40,7 +41,7 @@ def sales_with_products(sales: DataFrame, products: DataFrame) -> DataFrame:
     s = sales.select("transaction_id", "customer_id", "product_id", "purchase_date",
                      "quantity_purchased")
     p = products.select("product_id", "price", "category")
-    return (s.join(p, "product_id", "inner")
+    return (join_spreading_keys(s, p, "product_id", "inner")
             .select("transaction_id", "customer_id", "product_id", "purchase_date",
                     "quantity_purchased", "price", "category",
                     (F.col("price") * F.col("quantity_purchased")).alias("amount")))
@@ -92,11 +93,10 @@ def monthly_sales_by_country(sales: DataFrame, products: DataFrame,
     The fact rows are priced and reduced to one row per (month, customer) before they meet the
     customer dimension, so the customer join moves aggregated rows only.
     """
-    per_customer = (sales.where(F.col("customer_id").isNotNull()
-                                & F.col("product_id").isNotNull())
-                    .select("customer_id", "product_id", "quantity_purchased",
-                            month_start("purchase_date").alias("month_of_transaction"))
-                    .join(products.select("product_id", "price"), "product_id", "inner")
+    sold = sales.where(F.col("customer_id").isNotNull()).select(
+        "customer_id", "product_id", "quantity_purchased",
+        month_start("purchase_date").alias("month_of_transaction"))
+    per_customer = (join_spreading_keys(sold, products.select("product_id", "price"), "product_id", "inner")
                     .groupBy("month_of_transaction", "customer_id")
                     .agg(F.count(F.lit(1)).alias("rows"),
                          F.sum(F.col("price") * F.col("quantity_purchased")).alias("amount")))
@@ -145,68 +145,58 @@ def moving_avg_calendar_months(sales: DataFrame, products: DataFrame) -> DataFra
     return calendar_moving_average(monthly)
 
 
-KEY_SPREAD = 64
-HOT_KEY_SHARE = 0.01
+#: Rows of one key that one task should hold; more are dealt over several.
+ROWS_PER_TASK = 2_000_000
+#: Hot keys up to this number are broadcast (a few MB); more are joined like any table.
+BROADCAST_KEYS = 100_000
 
 
-def hot_keys(df: DataFrame, key: str, min_share: float = HOT_KEY_SHARE) -> list:
-    """Non-null values of ``key`` held by at least ``min_share`` of the rows of ``df``."""
-    return hot_keys_of(df, [key], min_share)[key]
+def hot_keys(df: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Non-null values of ``key`` with more than ``rows_per_task`` rows in ``df``, and in
+    ``_parts`` the number of tasks their rows need."""
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return (counts.where(F.col("_n") > rows_per_task)
+            .select(key, F.ceil(F.col("_n") / rows_per_task).alias("_parts")))
 
 
-def hot_keys_of(df: DataFrame, keys: list[str], min_share: float = HOT_KEY_SHARE
-                ) -> dict[str, list]:
-    """For each column in ``keys``, its non-null values held by at least ``min_share`` of the
-    rows of ``df``, found in one pass (a partial aggregate over (column, value) pairs).
+def row_salt(df: DataFrame) -> Column:
+    """A hash of all values of a row: the same wherever and whenever the row is computed, so a
+    task that runs again deals its rows as before."""
+    return F.xxhash64(*df.columns)
 
-    Each list has at most ``1 / min_share`` values by construction (the ``limit`` only enforces
-    that bound), so collecting them is safe.
-    """
-    total = df.agg(F.count(F.lit(1))).scalar()
-    pairs = F.array(*[F.struct(F.lit(k).alias("column"), F.col(k).cast("string").alias("value"))
-                      for k in keys])
-    counts = (df.select(F.inline(pairs)).where(F.col("value").isNotNull())
-              .groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
-              .where(F.col("n") >= total * F.lit(min_share)))
-    found: dict[str, list] = {k: [] for k in keys}
-    types = dict(df.dtypes)
-    for row in counts.limit(len(keys) * int(1 / min_share)).collect():
-        found[row["column"]].append(row["value"])
-    return {k: [F.lit(v).cast(types[k]) for v in vals] for k, vals in found.items()}
-
-
-def left_join_spreading_keys(left: DataFrame, right: DataFrame, key: str, hot: list | None = None,
-                             spread: int = KEY_SPREAD) -> DataFrame:
-    """``left`` LEFT JOIN ``right`` ON ``key``, with the rows of null keys and of ``hot`` keys
-    spread over ``spread`` partitions instead of each gathering in one task.
-
-    Both sides join on (key, salt). Left rows with a null or hot key get a running row number
-    modulo ``spread`` as salt (so exact copies spread too), other rows salt 0. The right rows
-    of hot keys are repeated once per salt value -- at most ``len(hot) * spread`` extra rows --
-    and other right rows get salt 0. Null keys match nothing either way.
+
+def join_spreading_keys(left: DataFrame, right: DataFrame, key: str, how: str = "left",
+                        rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``left`` joined to ``right`` on ``key``, without gathering a hot key in one task.
+
+    Both sides join on (key, salt). Left rows of a hot key get a salt below the number of tasks
+    they need, and the right rows of that key are repeated for each salt; other keys have salt
+    0. Left rows without a key match nothing and are dealt by their row hash. ``how`` is
+    'inner' or 'left'.
     """
-    hot = list(hot or [])
-    left_hot = F.col(key).isin(hot) if hot else F.lit(False)
-    salt = F.when(F.col(key).isNull() | left_hot,
-                  F.pmod(F.monotonically_increasing_id(), F.lit(spread))).otherwise(F.lit(0))
-    l_salted = left.withColumn("_salt", salt.cast("bigint"))
-    if hot:
-        right_hot = F.col(key).isin(hot)
-        r_salted = (right.where(~right_hot).withColumn("_salt", F.lit(0).cast("bigint"))
-                    .unionByName(right.where(right_hot).withColumn(
-                        "_salt", F.explode(F.sequence(F.lit(0).cast("bigint"),
-                                                      F.lit(spread - 1).cast("bigint"))))))
+    if how == "inner":
+        left = left.where(F.col(key).isNotNull())
+    hot = checkpointed(hot_keys(left, key, rows_per_task))
+    n_hot = hot.count()
+    if n_hot:
+        hot = F.broadcast(hot) if n_hot <= BROADCAST_KEYS else hot
+        salt = F.pmod(row_salt(left), F.coalesce("_parts", F.lit(1)))
+        salted = left.join(hot, key, "left").withColumn("_salt", F.when(
+            F.col(key).isNull(), row_salt(left)).otherwise(salt)).drop("_parts")
+        repeated = right.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(
+            F.lit(0).cast("bigint"), F.coalesce("_parts", F.lit(1)) - 1))).drop("_parts")
     else:
-        r_salted = right.withColumn("_salt", F.lit(0).cast("bigint"))
-    return l_salted.join(r_salted, [key, "_salt"], "left").drop("_salt")
+        salted = left.withColumn("_salt", F.when(F.col(key).isNull(), row_salt(left)).otherwise(0))
+        repeated = right.withColumn("_salt", F.lit(0).cast("bigint"))
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
 def sales_star_join(sales: DataFrame, products: DataFrame, customers: DataFrame,
                     shipping: DataFrame) -> DataFrame:
     """Every sale row (repeats kept) left-joined to its product, its customer (one row per id)
     and its shipments (a sale shipped twice gives two rows). Sale rows without a product or
-    customer key, and rows of a product or customer holding at least 1 % of the sales, are
-    spread over many tasks rather than gathered into one."""
+    customer key, and rows of a product or customer with more sales than one task should hold,
+    are dealt over many tasks."""
     s = sales.select("transaction_id", "purchase_date", "quantity_purchased", "product_id",
                      "customer_id")
     ship = shipping.select("transaction_id", "shipping_date", "city",
@@ -214,10 +204,9 @@ def sales_star_join(sales: DataFrame, products: DataFrame, customers: DataFrame,
     cust = one_row_per_customer(customers).select(
         "customer_id", F.col("country").alias("customer_country"))
     prod = products.select("product_id", "price")
-    hot = hot_keys_of(s, ["product_id", "customer_id"])
     joined = s.join(ship, "transaction_id", "left")
-    joined = left_join_spreading_keys(joined, prod, "product_id", hot["product_id"])
-    joined = left_join_spreading_keys(joined, cust, "customer_id", hot["customer_id"])
+    joined = join_spreading_keys(joined, prod, "product_id")
+    joined = join_spreading_keys(joined, cust, "customer_id")
     return joined.select("transaction_id", "purchase_date", "quantity_purchased", "product_id",
                          "customer_id", "price", "customer_country", "shipping_date", "city",
                          "shipping_country")
@@ -387,10 +376,11 @@ def shipments_by_city_month(sales: DataFrame, shipping: DataFrame,
             .select(F.struct("city", month_start("shipping_date").alias("shipping_month"))
                     .alias("grp"),
                     F.datediff("shipping_date", "purchase_date").alias("delay")))
-    counts = rows.groupBy("grp").agg(
-        F.count(F.lit(1)).alias("shipments"), F.count("delay").alias("dated"),
-        F.count_if(F.col("delay") > late_after_days).alias("late"))
-    median = quantiles_from_counts(value_counts(rows, "grp", "delay"), [0.5], "grp", "delay")
+    per_delay = value_counts(rows, "grp", "delay")
+    counts = per_delay.groupBy("grp").agg(
+        F.sum("rows").alias("shipments"), F.sum("cnt").alias("dated"),
+        F.sum(F.when(F.col("delay") > late_after_days, F.col("cnt")).otherwise(0)).alias("late"))
+    median = quantiles_from_counts(per_delay, [0.5], "grp", "delay")
     out = counts.join(median.select("grp", F.col("quantile").alias("median_delay")), "grp", "left")
     return out.select(
         F.col("grp.city").alias("city"), F.col("grp.shipping_month").alias("shipping_month"),

@@ -39,14 +39,14 @@ def date_to_days(d: Column) -> Column:
 
 def value_counts(values: DataFrame, group: str = "column_name", value: str = "value"
                  ) -> DataFrame:
-    """(group, value, cnt, pid): rows counted per distinct value, range-partitioned by
+    """(group, value, cnt, rows, pid): rows counted per distinct value, range-partitioned by
     (group, value) and checkpointed, so that every later step reads the values once and the
     partition numbering ``pid`` stays fixed.
 
     Nulls are not filtered out beforehand (the optimizer would copy the expression computing
     the value into the filter); the null value's group simply gets ``cnt`` 0, so it takes no
-    rank and adds nothing to any statistic."""
-    counts = values.groupBy(group, value).agg(F.count(value).alias("cnt"))
+    rank and adds nothing to any statistic; ``rows`` counts its rows too."""
+    counts = values.groupBy(group, value).agg(F.count(value).alias("cnt"), F.count(F.lit(1)).alias("rows"))
     return checkpointed(counts.repartitionByRange(group, value)
                         .withColumn("pid", F.spark_partition_id()))
 
@@ -62,8 +62,7 @@ def _rank_intervals(ranged: DataFrame, group: str, value: str) -> DataFrame:
         Window.unboundedPreceding, -1)
     offsets = part_sizes.select(
         group, "pid", F.coalesce(F.sum("part_cnt").over(before_part), F.lit(0)).alias("offset"))
-    # One row per (group, partition): bounded by the partition count, safe to broadcast.
-    ranked = local.join(F.broadcast(offsets), [group, "pid"])
+    ranked = local.join(offsets, [group, "pid"])
     first = F.col("offset") + F.col("before_in_part")
     return ranked.select(group, value, first.alias("first_rank"),
                          (first + F.col("cnt") - 1).alias("last_rank"))
@@ -89,9 +88,9 @@ def quantiles_from_counts(ranged: DataFrame, probs: Sequence[float] = QUARTILES,
                              F.struct(F.lit(1).alias("side"), F.col("r1").alias("r"))))
     wanted = targets.select(F.col(group).alias("_g"), "p", "pos", "r0", rank.alias("t")).select(
         "_g", "p", "pos", "r0", "t.side", "t.r")
-    # Few rows per group (two per probability): broadcast, match by group and rank interval.
+    # Groups can be many, so Spark chooses how to join by their size.
     hits = intervals.join(
-        F.broadcast(wanted),
+        wanted,
         (F.col(group) == F.col("_g")) & (F.col("r") >= F.col("first_rank"))
         & (F.col("r") <= F.col("last_rank"))).select(
         F.col("_g").alias(group), "p", "pos", "r0", "side", F.col(value).alias("v"))
@@ -128,8 +127,9 @@ def _pivot_quartiles(q: DataFrame, group: str, probs: Sequence[float]) -> DataFr
 def describe_long(values: DataFrame, columns: Sequence[str], approx: bool = False,
                   group: str = "column_name", value: str = "value",
                   std_columns: Sequence[str] | None = None,
-                  accuracy: int = 10000) -> DataFrame:
-    """count, mean, std, min, q25, q50, q75, max per listed column of long-format values.
+                  accuracy: int = 10000, with_rows: bool = False) -> DataFrame:
+    """count, mean, std, min, q25, q50, q75, max per listed column of long-format values;
+    ``with_rows`` adds ``rows``, which counts null values too.
 
     Every listed column gets a row (count 0, other fields null when it has no values).
     ``std_columns`` limits which columns report a standard deviation (sample, n - 1).
@@ -143,17 +143,18 @@ def describe_long(values: DataFrame, columns: Sequence[str], approx: bool = Fals
     if approx:
         pa = F.percentile_approx(value, list(QUARTILES), accuracy)
         stats = v.groupBy(group).agg(
-            F.count(value).alias("count"), F.avg(value).alias("mean"),
+            F.count(value).alias("count"), F.count(F.lit(1)).alias("rows"), F.avg(value).alias("mean"),
             F.stddev_samp(value).alias("std"), F.min(value).cast("double").alias("min"),
             F.max(value).cast("double").alias("max"), pa.alias("qs")).select(
-            group, "count", "mean", "std", "min", "max",
+            group, "count", "rows", "mean", "std", "min", "max",
             *[F.col("qs")[i].cast("double").alias(f"q{int(p * 100)}")
               for i, p in enumerate(QUARTILES)])
     else:
         vc = value_counts(v, group, value)
         x = F.col(value).cast("double")
         basic = vc.groupBy(group).agg(
-            F.sum("cnt").alias("count"), (F.sum(x * F.col("cnt")) / F.sum("cnt")).alias("mean"),
+            F.sum("cnt").alias("count"), F.sum("rows").alias("rows"),
+            F.try_divide(F.sum(x * F.col("cnt")), F.sum("cnt")).alias("mean"),
             F.min(x).alias("min"), F.max(x).alias("max"))
         # One row per column: broadcast the means back for the second moment.
         spread = (vc.join(F.broadcast(basic.select(group, "mean")), group)
@@ -170,7 +171,8 @@ def describe_long(values: DataFrame, columns: Sequence[str], approx: bool = Fals
         std = F.when(F.col(group).isin(list(std_columns)), std)
     return out.select(group, F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
                       F.col("mean").cast("double").alias("mean"), std.cast("double").alias("std"),
-                      "min", "q25", "q50", "q75", "max")
+                      "min", "q25", "q50", "q75", "max",
+                      *([F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")] if with_rows else []))
 
 
 def equal_width_histogram(values: DataFrame, bins: dict[str, int], group: str = "column_name",
@@ -182,10 +184,10 @@ def equal_width_histogram(values: DataFrame, bins: dict[str, int], group: str =
     count).
     """
     spark = values.sparkSession
-    # Rows are first counted per distinct value; both the range (min/max) and the bin counts
-    # read that one aggregate, so the values are produced once.
-    vc = (values.select(group, F.col(value).cast("double").alias("x"))
-          .groupBy(group, "x").agg(F.count("x").alias("cnt")))
+    # Rows are first counted per distinct value and the counts stored, so the range (min/max) and
+    # the bins read them and the values are produced once.
+    vc = checkpointed(values.select(group, F.col(value).cast("double").alias("x"))
+                      .groupBy(group, "x").agg(F.count("x").alias("cnt")))
     n_bins = spark.createDataFrame(list(bins.items()), f"{group} string, n int")
     stats = (vc.groupBy(group).agg(F.min("x").alias("lo0"), F.max("x").alias("hi0"))
              .where(F.col("lo0").isNotNull())

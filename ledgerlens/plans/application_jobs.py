@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import features as feature_fns
 from ledgerlens.operators import applications as ops
 from ledgerlens.operators import quality
+from ledgerlens.session import checkpointed, scratch_path
 from ledgerlens.sources.tables import read_applications_raw, read_table
 
 AS_OF = ops.DEFAULT_AS_OF
@@ -49,7 +50,10 @@ def parse_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.quarantine_bad_applications(_raw(spark, data_dir))
+    """Store the applications with an unreadable date or claim list, and return the stored rows."""
+    path = scratch_path(spark, "bad-applications")
+    ops.quarantine_bad_applications(_raw(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def flatten_claims(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +110,13 @@ def feature_sentinel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def features_tail(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.features_tail(scored_applications(spark, data_dir))
+    """The ten applications with the largest ids, scored. Only their claims are parsed; the shared
+    reference time comes from the dates of all applications."""
+    raw = read_table(spark, data_dir, "loan_applications")
+    reference = ops.first_application_time(ops.parse_application_dates(raw)).scalar()
+    last = ops.parse_applications(checkpointed(raw.orderBy(F.col("id").desc()).limit(10)))
+    return ops.with_credit_features(last, AS_OF, reference_time=reference).select(
+        "id", "application_date", *ops.FEATURES).orderBy("id")
 
 
 def claims_head(spark: SparkSession, data_dir: str) -> DataFrame:

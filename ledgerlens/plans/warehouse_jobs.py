@@ -66,15 +66,17 @@ def sales_in_period(spark: SparkSession, data_dir: str, start: dt.date = dt.date
     return wh.read_sales_in_period(spark, database, start, end)
 
 
-def bucketed_load(spark: SparkSession, data_dir: str, buckets: int = wh.DEFAULT_BUCKETS) -> DataFrame:
+def bucketed_load(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
     """Load sales, shipments and customers bucketed by their keys; report per table the rows
     written, the bucket column and count, and the rows of the sale-to-shipment join, which
     reads both facts bucket by bucket without a shuffle."""
     database = new_warehouse(spark)
     tables = ("customers", "sales_transactions", "shipping_details")
+    raw = {t: read_table(spark, data_dir, t) for t in tables}
+    buckets = buckets or wh.buckets_for(raw)
     wh.create_warehouse_tables(spark, database, buckets, tables=tables, text_limits=False)
     for t in tables:
-        wh.insert_by_name(read_table(spark, data_dir, t), database, t, buckets=buckets)
+        wh.insert_by_name(raw[t], database, t, buckets=buckets)
     parts = [spark.table(wh.qualified(database, t)).agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(t).alias("table_name"), F.lit(wh.BUCKETED[t]).alias("bucket_column"),
                      F.lit(buckets).alias("buckets"), "row_count") for t in tables]
@@ -113,7 +115,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir")
     parser.add_argument("database")
     parser.add_argument("--location", help="database location, for a new database")
-    parser.add_argument("--buckets", type=int, default=wh.DEFAULT_BUCKETS)
+    parser.add_argument("--buckets", type=int, help="by default chosen from the row counts")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO)
     spark = build_session()

@@ -32,10 +32,23 @@ RANGE_START = dt.date(2020, 1, 1)
 RANGE_END = dt.date(2024, 1, 1)
 EXTRA = "extra"
 DEFAULT_BUCKETS = 8
+#: Rows that one bucket of a table should hold.
+ROWS_PER_BUCKET = 5_000_000
 BUCKETED = {"sales_transactions": "transaction_id", "shipping_details": "transaction_id",
             "customers": "customer_id"}
 
 
+def buckets_for(tables: Mapping[str, DataFrame], rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """A bucket count that grows with the largest of the bucketed ``tables``, a power of two and at
+    least ``DEFAULT_BUCKETS``. Counting reads only the files' metadata. All tables of a load share
+    it, so they join bucket by bucket."""
+    rows = max((df.count() for name, df in tables.items() if name in BUCKETED), default=0)
+    buckets = DEFAULT_BUCKETS
+    while buckets * rows_per_bucket < rows:
+        buckets *= 2
+    return buckets
+
+
 def qualified(database: str, table: str) -> str:
     return f"`{database}`.`{table}`"
 
@@ -103,8 +116,12 @@ def declared_columns(spark: SparkSession, database: str | None = None) -> DataFr
 
 def align_to_table(df: DataFrame, database: str, table: str) -> DataFrame:
     """Columns of the table in table order, matched by name and cast to the table's types;
-    the month partition column is derived from the routing date when ``df`` lacks it."""
+    the month partition column is derived from the routing date when ``df`` lacks it. A column
+    that the table does not have is an error; columns that ``df`` lacks become null."""
     table_schema = df.sparkSession.table(qualified(database, table)).schema
+    unknown = [c for c in df.columns if c not in table_schema.names]
+    if unknown:
+        raise ValueError(f"{database}.{table} has no columns {unknown}")
     cols = []
     for f in table_schema.fields:
         if f.name in df.columns:
@@ -258,7 +275,7 @@ def create_quarantine_table(spark: SparkSession, database: str) -> str:
 
 
 def load_sales_warehouse(spark: SparkSession, raw: Mapping[str, DataFrame], database: str,
-                         buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                         buckets: int | None = None) -> DataFrame:
     """Validate the four raw tables and load them as warehouse tables.
 
     Dimension rows that are exact copies collapse to one; a key still held by several rows,
@@ -269,6 +286,7 @@ def load_sales_warehouse(spark: SparkSession, raw: Mapping[str, DataFrame], data
     Returns one row per table: rows_read, rows_collapsed, rows_rejected, rows_loaded (counted
     from the stored tables).
     """
+    buckets = buckets or buckets_for(raw)
     create_warehouse_tables(spark, database, buckets)
     quarantine = create_quarantine_table(spark, database)
     for table, df in raw.items():
@@ -283,8 +301,7 @@ def load_sales_warehouse(spark: SparkSession, raw: Mapping[str, DataFrame], data
             "reason", "copies", F.to_json(F.struct(*cols)).alias("row_json"),
             F.lit(table).alias("table_name"))
         rejected.write.insertInto(quarantine)
-    q = spark.table(quarantine).groupBy("table_name").agg(
-        F.sum("copies").alias("rejected_copies"), F.count(F.lit(1)).alias("rows_rejected"))
+    q = spark.table(quarantine).groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_rejected"))
     parts = []
     for table, df in raw.items():
         loaded = spark.table(qualified(database, table)).agg(F.count(F.lit(1))).scalar()

@@ -16,40 +16,42 @@ from ledgerlens.sources.warehouse import month_partition
 
 
 def read_sales_stream(spark: SparkSession, source_dir: str,
-                      max_files_per_trigger: int = 1) -> DataFrame:
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     return (spark.readStream.schema(schemas.SALES_TRANSACTIONS)
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
+            .options(**({"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}))
+            .parquet(source_dir))
 
 
-def monthly_totals_stream(sales_stream: DataFrame, products: DataFrame) -> DataFrame:
-    """Running totals per purchase month of a sales stream priced from static products.
+def monthly_totals_stream(sales_stream: DataFrame) -> DataFrame:
+    """Running counts and quantities per purchase month and product of a sales stream.
 
     No watermark: late rows update months already reported and nothing is dropped for
-    lateness. The state holds one row per month, so it stays small however long the stream.
+    lateness. Rows are summed before they are shuffled, so a product with very many sales is one
+    row from each task, and prices are only looked up for the totals.
     """
-    priced = (sales_stream.where(F.col("product_id").isNotNull())
-              .join(products.select("product_id", "price"), "product_id", "inner"))
-    return priced.groupBy(month_start("purchase_date").alias("month_of_transaction")).agg(
-        F.count(F.lit(1)).alias("total_transactions"),
-        F.sum(F.col("price") * F.col("quantity_purchased")).cast("decimal(31,2)")
-        .alias("total_sales_amount"))
+    return sales_stream.where(F.col("product_id").isNotNull()).groupBy(
+        month_start("purchase_date").alias("month_of_transaction"), "product_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("quantity_purchased").alias("quantity"))
 
 
 def run_monthly_sales_stream(spark: SparkSession, source_dir: str, products: DataFrame,
                              report_dir: str, checkpoint_dir: str,
-                             max_files_per_trigger: int = 1, available_now: bool = True):
-    """Start the live report: after each micro-batch the months it changed are published to
-    ``report_dir`` with their new totals and the batch id.
+                             max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Start the live report: after each micro-batch the months and products it changed are
+    published to ``report_dir`` with their new totals, priced, and the batch id.
 
     Publishing appends; a batch replayed after a restart re-publishes identical rows, and
-    readers take each month's row from its latest batch (:func:`current_monthly_report`), so
+    readers take each row from its latest batch (:func:`current_monthly_report`), so
     replays never double count. Returns the running ``StreamingQuery``.
     """
-    totals = monthly_totals_stream(read_sales_stream(spark, source_dir, max_files_per_trigger),
-                                   products)
+    totals = monthly_totals_stream(read_sales_stream(spark, source_dir, max_files_per_trigger))
+    prices = products.select("product_id", "price")
 
     def publish(changed: DataFrame, batch_id: int) -> None:
-        changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
+        changed.join(prices, "product_id").select(
+            "month_of_transaction", "product_id", "rows",
+            (F.col("price") * F.col("quantity")).alias("amount"),
+            F.lit(batch_id).cast("bigint").alias("batch_id")) \
             .write.mode("append").parquet(report_dir)
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(publish)
@@ -61,13 +63,15 @@ def run_monthly_sales_stream(spark: SparkSession, source_dir: str, products: Dat
 def current_monthly_report(spark: SparkSession, report_dir: str) -> DataFrame:
     """Latest published totals per month (one row per month, the null month included)."""
     published = spark.read.parquet(report_dir)
-    latest = published.groupBy("month_of_transaction").agg(
-        F.max_by(F.struct("total_transactions", "total_sales_amount"), "batch_id").alias("t"))
-    return latest.select("month_of_transaction", "t.total_transactions", "t.total_sales_amount")
+    latest = published.groupBy("month_of_transaction", "product_id").agg(
+        F.max_by(F.struct("rows", "amount"), "batch_id").alias("t"))
+    return latest.groupBy("month_of_transaction").agg(
+        F.sum("t.rows").alias("total_transactions"),
+        F.sum("t.amount").cast("decimal(31,2)").alias("total_sales_amount"))
 
 
 def run_partition_stream_load(spark: SparkSession, source_dir: str, table_dir: str,
-                              checkpoint_dir: str, max_files_per_trigger: int = 1,
+                              checkpoint_dir: str, max_files_per_trigger: int | None = None,
                               available_now: bool = True):
     """Append arriving sale rows into ``table_dir`` partitioned by month ('yyyy-MM' in the
     declared range, else 'extra'). The file sink commits each batch once through its log in

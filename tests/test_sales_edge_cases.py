@@ -96,7 +96,7 @@ def test_hot_product_is_aggregated_before_the_join(spark):
 
 def test_star_join_spreads_hot_and_null_keys(spark):
     # Made-up skewed sales: product 17 in a third of the rows, some rows without keys.
-    from ledgerlens.operators.sales import hot_keys, left_join_spreading_keys
+    from ledgerlens.operators.sales import hot_keys, join_spreading_keys, row_salt
     sales_df = spark.range(0, 3000).select(
         F.col("id").alias("transaction_id"),
         F.when(F.col("id") % 10 == 0, F.lit(None)).otherwise(F.col("id") % 40).alias("customer_id"),
@@ -104,9 +104,14 @@ def test_star_join_spreads_hot_and_null_keys(spark):
         .otherwise(F.col("id") % 200).alias("product_id"))
     products = spark.range(0, 150).select(F.col("id").alias("product_id"),
                                           (F.col("id") * 2).alias("price"))
-    assert len(hot_keys(sales_df, "product_id")) == 1
-    got = left_join_spreading_keys(sales_df, products, "product_id", hot_keys(sales_df, "product_id"))
-    want = sales_df.join(products, "product_id", "left")
+    assert [tuple(r) for r in hot_keys(sales_df, "product_id", 100).collect()] == [(17, 11)]
     cols = ["transaction_id", "customer_id", "product_id", "price"]
-    assert sorted(map(tuple, got.select(cols).collect()), key=repr) == \
-        sorted(map(tuple, want.select(cols).collect()), key=repr)
+    for how in ("left", "inner"):
+        want = sales_df.join(products, "product_id", how)
+        for rows_per_task in (100, 10_000):
+            got = join_spreading_keys(sales_df, products, "product_id", how, rows_per_task)
+            assert sorted(map(tuple, got.select(cols).collect()), key=repr) == \
+                sorted(map(tuple, want.select(cols).collect()), key=repr)
+    # A task that runs again may see its rows in another order; their salts stay the same.
+    salts = lambda df: sorted(map(tuple, df.select("transaction_id", row_salt(df)).collect()))
+    assert salts(sales_df) == salts(sales_df.orderBy(F.desc("transaction_id")).repartition(3))
