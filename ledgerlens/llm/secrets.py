@@ -39,7 +39,7 @@ AROUND = 60
 #: Windows the field learns from, chosen by hash over the whole corpus.
 MOST_WINDOWS = 3000
 FEATURES = 1 << 13
-STEPS, RATE, PENALTY = 60, 0.3, 1e-3
+STEPS, RATE, PENALTY = 150, 0.3, 3e-4
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
 
 WINDOWS = "array<struct<start: int, text: string, file: string>>"
