@@ -29,7 +29,7 @@ from ledgerlens.llm.text_arrays import mix, pieces, rolling_hashes
 
 GRAM = 16
 #: Text bytes whose anchors, and whose shared pieces, meet in one bucket.
-ANCHOR_BUCKET, PIECE_BUCKET = 64 << 20, 24 << 20
+ANCHOR_BUCKET, PIECE_BUCKET = 16 << 20, 6 << 20
 _LAST = np.iinfo(np.int64).max
 
 
@@ -107,8 +107,8 @@ def _shared_anchors(table: pa.Table) -> pa.Table:
     return pa.table({"key": pa.array(names, pa.int64()), "anchors": pa.array([r[1] for r in rows], pa.binary())})
 
 
-PIECE_COLUMNS = {"data": np.uint8, "sizes": np.uint8, "docs": np.int64, "keys": np.int64, "starts": np.int64}
-DONE_COLUMNS = {"done_keys": np.int64, "done_starts": np.int64, "done_ends": np.int64}
+PIECE_COLUMNS = {"data": np.uint8, "sizes": np.uint8, "docs": np.int64, "keys": np.int64, "starts": np.int32}
+DONE_COLUMNS = {"done_keys": np.int64, "done_starts": np.int32, "done_sizes": np.uint8}
 
 
 def _emit_pieces(least: int, buckets: int):
@@ -141,15 +141,16 @@ def _piece_rows(anchors, doc, key, start, size, text, buckets: int) -> pa.Record
     later = doc[order] > doc[head]
     done, kept = order[later], order[first]
     bucket = (anchors % np.uint64(buckets)).astype(np.int64)
+    start, short = start.astype(np.int32), size.astype(np.uint8)
     rows: dict[int, dict] = {}
-    for b, *values in _packed(bucket[done], buckets, key[done], start[done], start[done] + size[done]):
+    for b, *values in _packed(bucket[done], buckets, key[done], start[done], short[done]):
         rows.setdefault(b, {}).update(zip(DONE_COLUMNS, values))
     kept = kept[np.argsort(bucket[kept], kind="stable")]
     cuts = np.searchsorted(bucket[kept], np.arange(buckets + 1))
     for b in np.flatnonzero(np.diff(cuts)):
         own = kept[cuts[b]:cuts[b + 1]]
         rows.setdefault(int(b), {}).update(zip(PIECE_COLUMNS, (
-            b"".join(text[begins[i]:begins[i] + size[i]].tobytes() for i in own), size[own].astype(np.uint8).tobytes(),
+            b"".join(text[begins[i]:begins[i] + size[i]].tobytes() for i in own), short[own].tobytes(),
             doc[own].tobytes(), key[own].tobytes(), start[own].tobytes())))
     columns = [*PIECE_COLUMNS, *DONE_COLUMNS]
     return pa.RecordBatch.from_arrays(
@@ -230,8 +231,8 @@ def _bucket_repeats(least: int):
         later = doc > earliest
         start = (column["starts"][piece] + at - begins[piece])[later]
         keys = np.concatenate([column["done_keys"], column["keys"][piece][later]])
-        spans = np.stack([np.concatenate([column["done_starts"], start]),
-                          np.concatenate([column["done_ends"], start + length[later]])], 1)
+        spans = np.stack([np.concatenate([column["done_starts"], start]), np.concatenate(
+            [column["done_starts"] + column["done_sizes"].astype(np.int64), start + length[later]])], 1).astype(np.int32)
         names, which = np.unique(keys, return_inverse=True)
         rows = list(_packed(which, len(names), spans))
         return pa.table({"key": pa.array(names, pa.int64()), "spans": pa.array([r[1] for r in rows], pa.binary())})
@@ -244,7 +245,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
             data = np.frombuffer((text or "").encode(), np.uint8)
             edges = np.zeros(len(data) + 1, np.int64)
-            starts, ends = np.frombuffer(b"".join(spans or []), np.int64).reshape(-1, 2).T
+            starts, ends = np.frombuffer(b"".join(spans or []), np.int32).reshape(-1, 2).T
             np.add.at(edges, starts, 1)
             np.add.at(edges, ends, -1)
             removed = np.cumsum(edges[:-1]) > 0

@@ -100,10 +100,11 @@ def token_features(text: str, file: str) -> tuple[list[tuple[int, int]], np.ndar
     spans = [m.span() for m in TOKEN.finditer(text)]
     words = ["<", "<", *(text[a:b] for a, b in spans), ">"]
     shapes = [_shape(w) for w in words]
+    likely = [bool(CANDIDATE.fullmatch(w)) for w in words]
     short = [w.lower() if len(w) < 16 else "#" for w in words]
     rows = [[_feature(x) for x in (
         f"s{shapes[i]}", f"w{short[i]}", f"p{short[i - 1]}", f"q{short[i - 2]}", f"n{short[i + 1]}",
-        f"ps{shapes[i - 1]}{shapes[i]}", f"f{file}{shapes[i]}")] for i in range(2, len(words) - 1)]
+        f"c{short[i - 1]}{likely[i]}", f"f{file}{likely[i]}")] for i in range(2, len(words) - 1)]
     return spans, np.array(rows, np.int64).reshape(len(spans), 7)
 
 

@@ -216,13 +216,13 @@ def test_secret_tagger_adds_what_patterns_miss(spark, nothing):
     # All credentials here are random strings made up for the test.
     r = random.Random(6)
     key = lambda n: hashlib.sha1(str(r.random()).encode()).hexdigest()[:n]
-    rows = [(i, f"{prose(r, 12)} use credential {key(32)} now {prose(r, 8)} order {r.randint(10**5, 10**6)}-abcdefgh{i % 7}") for i in range(150)]
-    rows += [(200, f"{prose(r, 9)} use credential {key(20).upper()}F9 now {prose(r, 4)}"), (201, None), (202, ""),
+    rows = [(i, f"{prose(r, 12)} use credential {key(r.choice([24, 28, 33, 39]))} now {prose(r, 8)} order {r.randint(10**5, 10**6)}-abcdefgh{i % 7}") for i in range(150)]
+    rows += [(200, f"{prose(r, 9)} use credential {key(23)} now {prose(r, 4)}"), (201, None), (202, ""),
              (203, 'Token = "abc12345" password:x AKIA' + "Q" * 16)]
     found = {row.doc_id: [tuple(s) for s in row.spans] for row in secrets.find_secrets(
         spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     for i, text in rows[:150]:
-        assert [text[a:b] for a, b, kind in found[i] if kind == "hex"] == [re.search("[0-9a-f]{32}", text)[0]]
+        assert [text[a:b] for a, b, kind in found[i] if kind == "hex"] == [re.search("[0-9a-f]{24,}", text)[0]]
     assert any(kind == "learned" for _, _, kind in found[200])
     assert found[201] == found[202] == []
     assert found[203][:2] == [(0, 17, "assign"), (30, 50, "access")]
