@@ -30,6 +30,8 @@ from ledgerlens.llm.text_arrays import mix, pieces, rolling_hashes
 GRAM = 16
 #: Text bytes whose anchors, and whose shared pieces, meet in one bucket.
 ANCHOR_BUCKET, PIECE_BUCKET = 16 << 20, 6 << 20
+#: Anchors are compared by this many bytes. Two that agree by chance cost work, not correctness.
+ANCHOR_BYTES = 6
 _LAST = np.iinfo(np.int64).max
 
 
@@ -65,7 +67,18 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, least: int) -> tuple[np.n
     parts = (last - at) // width + 1
     number = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
     at, last, owner = np.repeat(at, parts) + number * width, np.repeat(last, parts), np.repeat(owner, parts)
-    return anchors[at], owner, at, np.minimum(last, at + width - 1)
+    return anchors[at] >> np.uint64(64 - 8 * ANCHOR_BYTES), owner, at, np.minimum(last, at + width - 1)
+
+
+def _narrow(anchors: np.ndarray) -> np.ndarray:
+    """The bytes of each anchor that can be other than zero."""
+    return anchors.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :ANCHOR_BYTES]
+
+
+def _wide(data: bytes) -> np.ndarray:
+    anchors = np.zeros((len(data) // ANCHOR_BYTES, 8), np.uint8)
+    anchors[:, :ANCHOR_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, ANCHOR_BYTES)
+    return anchors.view("<u8").ravel().astype(np.uint64)
 
 
 def _packed(groups: np.ndarray, count: int, *columns: np.ndarray) -> Iterator[tuple]:
@@ -86,7 +99,7 @@ def _emit_anchors(least: int, buckets: int):
                 anchors, owner, _, _ = anchor_runs(data, offsets, least)
                 found[0].append(anchors), found[1].append(keys[first + owner])
             anchors, owners = map(np.concatenate, found)
-            rows = list(_packed((anchors % np.uint64(buckets)).astype(np.int64), buckets, anchors, owners))
+            rows = list(_packed((anchors % np.uint64(buckets)).astype(np.int64), buckets, _narrow(anchors), owners))
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(
                 (pa.int64(), pa.binary(), pa.binary()))], ["bucket", "anchors", "keys"])
     return run
@@ -94,8 +107,8 @@ def _emit_anchors(least: int, buckets: int):
 
 def _shared_anchors(table: pa.Table) -> pa.Table:
     """The anchors of a bucket that several documents have, listed for each document."""
-    anchors, keys = (np.frombuffer(b"".join(table.column(c).to_pylist()), t)
-                     for c, t in (("anchors", np.uint64), ("keys", np.int64)))
+    anchors = _wide(b"".join(table.column("anchors").to_pylist()))
+    keys = np.frombuffer(b"".join(table.column("keys").to_pylist()), np.int64)
     order = np.argsort(anchors, kind="stable")
     anchors, keys = anchors[order], keys[order]
     heads = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
@@ -103,7 +116,7 @@ def _shared_anchors(table: pa.Table) -> pa.Table:
     shared = np.repeat(several, np.diff(np.append(heads, len(keys))))
     anchors, keys = anchors[shared], keys[shared]
     names, which = np.unique(keys, return_inverse=True)
-    rows = list(_packed(which, len(names), anchors))
+    rows = list(_packed(which, len(names), _narrow(anchors)))
     return pa.table({"key": pa.array(names, pa.int64()), "anchors": pa.array([r[1] for r in rows], pa.binary())})
 
 
@@ -119,7 +132,7 @@ def _emit_pieces(least: int, buckets: int):
             parts: list[tuple] = []
             for first, end, data, offsets in pieces(batch.column("text")):
                 anchors, owner, at, last = anchor_runs(data, offsets, least)
-                own = [np.frombuffer(b"".join(x), np.uint64) for x in shared[first:end]]
+                own = [_wide(b"".join(x)) for x in shared[first:end]]
                 number = np.repeat(np.arange(end - first, dtype=np.uint64), [len(x) for x in own])
                 known = np.isin(anchors ^ mix(owner.astype(np.uint64)), np.concatenate(own) ^ mix(number))
                 anchors, owner, at, size = anchors[known], owner[known], at[known], (last - at)[known] + least
@@ -150,7 +163,7 @@ def _piece_rows(anchors, doc, key, start, size, text, buckets: int) -> pa.Record
     for b in np.flatnonzero(np.diff(cuts)):
         own = kept[cuts[b]:cuts[b + 1]]
         rows.setdefault(int(b), {}).update(zip(PIECE_COLUMNS, (
-            b"".join(text[begins[i]:begins[i] + size[i]].tobytes() for i in own), short[own].tobytes(),
+            pa.compress(b"".join(text[begins[i]:begins[i] + size[i]].tobytes() for i in own), "zstd", asbytes=True), short[own].tobytes(),
             doc[own].tobytes(), key[own].tobytes(), start[own].tobytes())))
     columns = [*PIECE_COLUMNS, *DONE_COLUMNS]
     return pa.RecordBatch.from_arrays(
@@ -219,8 +232,10 @@ def maximal_repeats(data: np.ndarray, sizes: np.ndarray, least: int) -> tuple[np
 
 def _bucket_repeats(least: int):
     def run(table: pa.Table) -> pa.Table:
-        column = {c: np.frombuffer(b"".join(table.column(c).to_pylist()), t)
-                  for c, t in {**PIECE_COLUMNS, **DONE_COLUMNS}.items()}
+        rows = {c: table.column(c).to_pylist() for c in (*PIECE_COLUMNS, *DONE_COLUMNS)}
+        rows["data"] = [pa.decompress(data, int(np.frombuffer(sizes, np.uint8).sum(dtype=np.int64)), "zstd", asbytes=True)
+                        for data, sizes in zip(rows["data"], rows["sizes"]) if sizes]
+        column = {c: np.frombuffer(b"".join(rows[c]), t) for c, t in {**PIECE_COLUMNS, **DONE_COLUMNS}.items()}
         sizes = column["sizes"].astype(np.int64)
         begins = np.cumsum(sizes) - sizes
         group, length, at = maximal_repeats(column["data"], sizes, least)

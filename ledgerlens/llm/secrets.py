@@ -38,8 +38,8 @@ TOKEN = re.compile(r"[A-Za-z0-9+/_-]+|[^\x20\x09-\x0DA-Za-z0-9+/_-]")
 AROUND = 60
 #: Windows the field learns from, chosen by hash over the whole corpus.
 MOST_WINDOWS = 3000
-FEATURES = 1 << 13
-STEPS, RATE, PENALTY = 150, 0.3, 3e-4
+FEATURES = 1 << 17
+STEPS, RATE, PENALTY = 100, 0.3, 1e-3
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
 
 WINDOWS = "array<struct<start: int, text: string, file: string>>"
