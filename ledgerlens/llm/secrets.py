@@ -39,7 +39,8 @@ AROUND = 60
 #: Windows the field learns from, chosen by hash over the whole corpus.
 MOST_WINDOWS = 3000
 FEATURES = 1 << 17
-STEPS, RATE, PENALTY = 100, 0.3, 1e-3
+#: The penalty keeps a single unmarked secret from being learnt as harmless.
+STEPS, RATE, PENALTY = 150, 0.3, 1e-2
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
 
 WINDOWS = "array<struct<start: int, text: string, file: string>>"
