@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,6 +33,8 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 BANDS, ROWS = 64, 6
 BLOCK = 512
+#: Shingles on each side of a grid cell in which pairs are confirmed.
+CELL_SHINGLES = 1 << 21
 #: Pairs whose signatures agree on a smaller share are not compared further. At the similarity
 #: threshold the share has a standard deviation of 0.022.
 SIGNATURE_SHARE = 0.65
@@ -83,14 +85,15 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             least = minima(shingles)
             prints.append(int(mix(np.bitwise_xor.reduce(shingles, keepdims=True)
                                   + mix(shingles).sum(keepdims=True)).view(np.int64)[0]))
-            bands.append(mix((least.reshape(BANDS, ROWS) * _BAND_FACTORS).sum(1)
-                             + np.arange(BANDS, dtype=np.uint64)).view(np.int64))
+            keys = mix((least.reshape(BANDS, ROWS) * _BAND_FACTORS).sum(1))
+            # The remainder by BANDS, a power of two, names the band.
+            bands.append((keys * np.uint64(BANDS) + np.arange(BANDS, dtype=np.uint64)).view(np.int64))
             marks.append(mix(least.astype(np.uint64)).astype(np.uint8).tobytes())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes, pa.int64()),
+            [batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()),
              pa.array(prints, pa.int64()), pa.array(bands, pa.list_(pa.int64())),
              pa.array(marks, pa.binary())],
-            ["doc_id", "text_hash", "n_shingles", "class", "bands", "marks"])
+            ["doc_id", "text_key", "n_shingles", "class", "bands", "marks"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,8 +104,9 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _similar_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of two blocks of one bucket: different components, similar signatures, and no
-    earlier band in which the two meet (so each pair leaves one bucket only)."""
+    """Pairs of two blocks of one bucket: different components, similar signatures, and at most
+    one earlier band in which their marks agree (so each pair leaves two buckets at most; marks can
+    agree by chance in a band that the two do not share, hardly ever in two)."""
     def block(row: dict, side: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         members = row[side]
         return (np.array([m["class"] for m in members]), np.array([m["root"] for m in members]),
@@ -119,34 +123,63 @@ def _similar_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                     (ids[i] < others) if row["same"] else True))
                 same = marks[i] == other_marks[new]
                 near = same.mean(1) >= SIGNATURE_SHARE
-                first = same[near].reshape(-1, BANDS, ROWS).all(2).argmax(1) == row["band"]
+                first = same[near].reshape(-1, BANDS, ROWS)[:, :row["band"]].all(2).sum(1) < 2
                 found = others[new[near][first]]
                 left.append(np.full(len(found), ids[i])), right.append(found)
         columns = [pa.array(np.concatenate(x) if x else [], pa.int64()) for x in (left, right)]
         yield pa.RecordBatch.from_arrays(columns, ["a", "b"])
 
 
-def _confirmed(pairs: DataFrame, signatures: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs of classes that full shingle sets confirm."""
-    pairs = checkpointed(pairs)
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-    holders = signatures.join(wanted, "class").groupBy("class").agg(F.min("text_hash").alias("text_hash"))
-    texts = (docs.join(holders, "text_hash").groupBy("class").agg(F.first("text").alias("text")))
-    sets = checkpointed(texts.mapInArrow(_sets, "class bigint, shingles array<bigint>"))
-    common = F.size(F.array_intersect("left", "right"))
-    return (pairs.join(sets.select(F.col("class").alias("a"), F.col("shingles").alias("left")), "a")
-            .join(sets.select(F.col("class").alias("b"), F.col("shingles").alias("right")), "b")
-            .where(100 * common >= SIMILAR_PERCENT * (F.size("left") + F.size("right") - common))
-            .select("a", "b"))
+def _confirm_cell(pairs: pa.Table, members: pa.Table) -> pa.Table:
+    """The pairs of one grid cell whose full shingle sets are similar enough."""
+    place = {c: i for i, c in enumerate(members.column("class").to_pylist())}
+    sets = [x.values.to_numpy() for x in members.column("shingles")]
+    pairs = pairs.select(["a", "b"]).sort_by("a")
+    firsts, others = (np.array([place[c] for c in pairs.column(side).to_pylist()], np.int64) for side in "ab")
+    similar = np.zeros(len(firsts), bool)
+    cuts = np.flatnonzero(np.diff(firsts, prepend=-1, append=-1))
+    for start, end in zip(cuts, cuts[1:]):
+        own, near = sets[firsts[start]], [sets[i] for i in others[start:end]]
+        sizes = np.array([len(x) for x in near])
+        found = np.isin(np.concatenate(near), own)
+        common = np.add.reduceat(found, np.cumsum(sizes) - sizes, dtype=np.int64)
+        similar[start:end] = 100 * common >= SIMILAR_PERCENT * (len(own) + sizes - common)
+    return pairs.filter(pa.array(similar))
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs of classes that full shingle sets confirm.
+
+    Pairs are dealt over a square grid by the hashes of both classes. A set travels once to each
+    cell that needs it, not once for each pair, and the grid grows with the sets.
+    """
+    side = (sets.agg(F.sum(F.size("shingles"))).first()[0] or 0) // CELL_SHINGLES + 4
+    cell = lambda name: F.pmod(F.xxhash64(name), F.lit(side))
+    pairs = checkpointed(pairs.distinct().withColumn("cell", cell("a") * side + cell("b")))
+    members = (pairs.select(F.col("cell").alias("needed_in"), F.explode(F.array("a", "b")).alias("class"))
+               .distinct().join(sets, "class"))
+    return pairs.groupBy("cell").cogroup(members.groupBy("needed_in")).applyInArrow(_confirm_cell, "a bigint, b bigint")
+
+
+def _shared_buckets(signatures: DataFrame) -> DataFrame:
+    """``class, bucket, head`` for buckets of several classes; ``head`` is the smallest of them."""
+    own = Window.partitionBy("bucket")
+    return (signatures.select("class", F.explode("bands").alias("bucket")).repartition("bucket").distinct()
+            .withColumn("head", F.min("class").over(own)).withColumn("last", F.max("class").over(own))
+            .where("head < last").drop("last"))
+
+
+def _full_sets(signatures: DataFrame, docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The shingle set of each wanted class, from one text that has it."""
+    holders = (signatures.select("class", "text_key").join(wanted.select("class").distinct(), "class")
+               .groupBy("class").agg(F.min("text_key").alias("text_key")))
+    return (docs.select("text_key", "text").join(holders, "text_key")
+            .mapInArrow(_sets, "class bigint, shingles array<bigint>").dropDuplicates(["class"]))
 
 
-def _bucket_pairs(signatures: DataFrame) -> DataFrame:
+def _bucket_pairs(signatures: DataFrame, shared: DataFrame) -> DataFrame:
     """Each class with the smallest class of every bucket it is in, if signatures are similar."""
-    rows = signatures.select("class", F.explode("bands").alias("bucket"))
-    heads = (rows.groupBy("bucket").agg(F.min("class").alias("head"), F.max("class").alias("last"))
-             .where("head < last").select("bucket", "head"))
-    pairs = (rows.join(heads, "bucket").where("class > head")
-             .select(F.col("head").alias("a"), F.col("class").alias("b")).distinct())
+    pairs = shared.where("class > head").select(F.col("head").alias("a"), F.col("class").alias("b")).distinct()
     marks = _marks(signatures, pairs.select(F.explode(F.array("a", "b")).alias("class")))
     share = F.expr(f"size(filter(sequence(1, {BANDS * ROWS}), "
                    "i -> substring(left, i, 1) = substring(right, i, 1)))") / F.lit(BANDS * ROWS)
@@ -160,15 +193,15 @@ def _marks(signatures: DataFrame, wanted: DataFrame) -> DataFrame:
             .dropDuplicates(["class"]))
 
 
-def _open_bucket_pairs(signatures: DataFrame, roots: DataFrame) -> DataFrame:
+def _open_bucket_pairs(signatures: DataFrame, shared: DataFrame, roots: DataFrame) -> DataFrame:
     """Pairs of classes in one bucket that no chain of confirmed links joins yet."""
-    rows = (signatures.select("class", F.posexplode("bands").alias("band", "bucket")).distinct()
+    rows = (shared.select("class", "bucket", F.pmod("bucket", F.lit(BANDS)).alias("band"))
             .join(roots.withColumnRenamed("node", "class"), "class", "left")
             .withColumn("root", F.coalesce("root", "class")))
-    shared = (rows.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"),
-                                         F.count(F.lit(1)).alias("members"))
-              .where("low < high").select("bucket", F.ceil(F.col("members") / BLOCK).alias("blocks")))
-    rows = checkpointed(rows.join(shared, "bucket"))
+    several = (rows.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"),
+                                          F.count(F.lit(1)).alias("members"))
+               .where("low < high").select("bucket", F.ceil(F.col("members") / BLOCK).alias("blocks")))
+    rows = checkpointed(rows.join(several, "bucket"))
     blocks = (rows.join(_marks(signatures, rows.select("class")), "class")
               .withColumn("block", F.pmod(F.xxhash64("class"), "blocks"))
               .groupBy("bucket", "band", "block")
@@ -188,14 +221,16 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     with nothing. Rows with equal texts are linked, whatever their doc_id; a null doc_id never
     names a group that has another. Other columns are ignored.
     """
-    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("text_key"))
     schema = StructType([docs.schema["doc_id"], *StructType.fromDDL(
-        "text_hash bigint, n_shingles bigint, class bigint, bands array<bigint>, marks binary")])
+        "text_key bigint, n_shingles bigint, class bigint, bands array<bigint>, marks binary")])
     signatures = checkpointed(docs.mapInArrow(_signatures, schema))
     full = signatures.where("class is not null")
-    links = checkpointed(_confirmed(_bucket_pairs(full), full, docs))
+    shared = checkpointed(_shared_buckets(full))
+    sets = checkpointed(_full_sets(full, docs, shared))
+    links = checkpointed(_confirmed(_bucket_pairs(full, shared), sets))
     roots = connected_components(links)
-    more = _confirmed(_open_bucket_pairs(full, roots), full, docs)
+    more = _confirmed(_open_bucket_pairs(full, shared, roots), sets)
     roots = connected_components(links.unionByName(more))
     named = (full.groupBy("class").agg(F.min("doc_id").alias("first_id"))
              .join(roots.withColumnRenamed("node", "class"), "class", "left")
