@@ -13,6 +13,8 @@ import math
 import os
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +29,10 @@ from ledgerlens.session import checkpointed, scratch_path
 BLOCK_TOKENS = 1 << 22
 #: A source places at least this many tokens at a time, if its document has them.
 LEAST_PIECE = 256
-#: Words whose ids a worker remembers; beyond that it starts over.
-WORDS_KEPT = 200_000
+#: Words whose ids a worker remembers, at about 40 bytes each; beyond that it starts over.
+WORDS_KEPT = 1_500_000
+#: Bytes of text tokenised together.
+TEXT_BYTES = 1 << 20
 
 
 class WordTokenizer:
@@ -50,10 +54,20 @@ class WordTokenizer:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _forget(self) -> None:
-        self.rows: dict[int, int] = {}
+        self.hashes = np.zeros(0, np.uint64)  # of known words, sorted
+        self.rows = np.zeros(0, np.int32)  # where each of them is in ``starts``
         self.ids = np.zeros(0, np.uint32)
         self.starts = np.zeros(1, np.int64)
 
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Encode new words, given with their sorted hashes."""
+        found = self._encode(words)
+        rows = np.arange(len(self.rows), len(self.rows) + len(words), dtype=np.int32)
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes, self.rows = np.insert(self.hashes, at, hashes), np.insert(self.rows, at, rows)
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(f) for f in found])])
+
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the number of ids of each text."""
         if not self.by_word:
@@ -62,18 +76,16 @@ class WordTokenizer:
                     np.array([len(x) for x in found], np.int64))
         starts, ends, owner = word_spans(data, offsets)
         hashes, first, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        known = hashes.tolist()
-        if len(self.rows) > WORDS_KEPT:
+        if len(self.hashes) > WORDS_KEPT:
             self._forget()
-        new = [i for i, h in enumerate(known) if h not in self.rows]
-        if new:
+        at = np.searchsorted(self.hashes, hashes)
+        known = at < len(self.hashes)
+        known[known] = self.hashes[at[known]] == hashes[known]
+        new = np.flatnonzero(~known)
+        if len(new):
             at = first[new]
-            found = self._encode([data[a:b].tobytes().decode() for a, b in zip(starts[at], ends[at])])
-            for i in new:
-                self.rows[known[i]] = len(self.rows)
-            self.ids = np.concatenate([self.ids, np.fromiter((x for f in found for x in f), np.uint32)])
-            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(f) for f in found])])
-        rows = np.fromiter((self.rows[h] for h in known), np.int64, len(known))[which]
+            self._learn(hashes[new], [data[a:b].tobytes().decode() for a, b in zip(starts[at], ends[at])])
+        rows = self.rows[np.searchsorted(self.hashes, hashes)][which]
         counts = self.starts[rows + 1] - self.starts[rows]
         before = np.concatenate([[0], np.cumsum(counts)])
         ids = self.ids[np.repeat(self.starts[rows] - before[:-1], counts) + np.arange(before[-1])]
@@ -81,12 +93,18 @@ class WordTokenizer:
         return ids, np.diff(before[words])
 
 
+@lru_cache(1)
+def _worker_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks that a Python worker runs, so they share the words it knows."""
+    return WordTokenizer(path)
+
+
 def _tokenize(path: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(path)
+        tokenizer = _worker_tokenizer(path)
         kind = np.uint16 if max(tokenizer.tokenizer.get_vocab_size(), end_id) < 2**16 else np.uint32
         for batch in batches:
-            for first, end, data, offsets in pieces(batch.column("text")):
+            for first, end, data, offsets in pieces(batch.column("text"), TEXT_BYTES):
                 ids, counts = tokenizer.encode(data, offsets)
                 cuts = np.cumsum(counts)
                 ids = np.insert(ids, cuts, end_id).astype(kind)  # one end mark after each text

@@ -1,7 +1,7 @@
 """Words and hashes of many texts at once, as numpy arrays over their UTF-8 bytes.
 
 A word is a run of bytes other than space, tab, line feed, vertical tab, form feed and carriage
-return. A text column is walked in pieces of whole texts of about ``PIECE_BYTES``, so memory
+return. A text column is walked in pieces of whole texts of about ``size`` bytes, so memory
 does not depend on the size of a record batch (one text is never split).
 """
 
@@ -23,7 +23,7 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
-def pieces(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def pieces(column: pa.Array, size: int = PIECE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """``(first row, end row, bytes, offsets)`` for runs of rows; a null text is empty."""
     column = pc.fill_null(column.cast(pa.large_string()), "")
     if isinstance(column, pa.ChunkedArray):
@@ -35,7 +35,7 @@ def pieces(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]
     data = np.frombuffer(data_buffer or b"", np.uint8)
     first = 0
     while first < len(column):
-        end = max(first + 1, int(np.searchsorted(offsets, offsets[first] + PIECE_BYTES, "right")) - 1)
+        end = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
         yield first, end, data[offsets[first]:offsets[end]], offsets[first:end + 1] - offsets[first]
         first = end
 
