@@ -6,8 +6,9 @@ the whole corpus would fit no machine, so equal strings are first brought togeth
 1. The smallest hash of the ``GRAM`` byte strings inside a window of ``least`` bytes is the window's
    *anchor*. Equal windows have equal anchors. Anchors that only one document has are dropped.
 2. Neighbouring windows with one anchor form a piece of text. All pieces of an anchor meet in one
-   bucket. Of equal pieces in a batch only the earliest document's goes there: the others are
-   repeats already, which keeps a very common passage from filling a bucket.
+   bucket. Of equal pieces in a batch only one of the earliest document goes there: those of later
+   documents are repeats already, which keeps a very common passage from filling a bucket. Further
+   copies in the earliest document send only their places, and share what is found for the piece.
 3. A bucket builds a suffix array of its pieces with the common prefix of neighbours. A stack scan
    walks the tree of common-prefix intervals and reports each interval whose members differ in the
    byte before: a maximal repeat with all its occurrences. In each group the earliest document
@@ -121,7 +122,10 @@ def _shared_anchors(table: pa.Table) -> pa.Table:
 
 
 PIECE_COLUMNS = {"data": np.uint8, "sizes": np.uint8, "docs": np.int64, "keys": np.int64, "starts": np.int32}
+#: Further places of a piece: its number in the row, and where the copy lies.
+COPY_COLUMNS = {"copy_pieces": np.int32, "copy_keys": np.int64, "copy_starts": np.int32}
 DONE_COLUMNS = {"done_keys": np.int64, "done_starts": np.int32, "done_sizes": np.uint8}
+COLUMNS = {**PIECE_COLUMNS, **COPY_COLUMNS, **DONE_COLUMNS}
 
 
 def _emit_pieces(least: int, buckets: int):
@@ -147,12 +151,12 @@ def _emit_pieces(least: int, buckets: int):
 def _piece_rows(anchors, doc, key, start, size, text, buckets: int) -> pa.RecordBatch:
     begins = np.cumsum(size) - size
     names = np.array([hash(text[a:b].tobytes()) for a, b in zip(begins, begins + size)], np.int64)
-    # Of equal pieces the earliest document's stands for all; later documents' are repeats.
+    # Of equal pieces the earliest document's first stands for all; later documents' are repeats.
     order = np.lexsort((start, key, doc, names))
     first = np.concatenate([[True], names[order][1:] != names[order][:-1]])[:len(order)]
     head = order[first][np.cumsum(first) - 1] if len(order) else order
     later = doc[order] > doc[head]
-    done, kept = order[later], order[first]
+    done, kept, copies = order[later], order[first], order[~later & ~first]
     bucket = (anchors % np.uint64(buckets)).astype(np.int64)
     start, short = start.astype(np.int32), size.astype(np.uint8)
     rows: dict[int, dict] = {}
@@ -160,15 +164,19 @@ def _piece_rows(anchors, doc, key, start, size, text, buckets: int) -> pa.Record
         rows.setdefault(b, {}).update(zip(DONE_COLUMNS, values))
     kept = kept[np.argsort(bucket[kept], kind="stable")]
     cuts = np.searchsorted(bucket[kept], np.arange(buckets + 1))
+    number = np.zeros(len(order), np.int32)
+    number[kept] = np.arange(len(kept)) - cuts[bucket[kept]]
+    stands = number[head[~later & ~first]]
+    for b, *values in _packed(bucket[copies], buckets, stands, key[copies], start[copies]):
+        rows.setdefault(b, {}).update(zip(COPY_COLUMNS, values))
     for b in np.flatnonzero(np.diff(cuts)):
         own = kept[cuts[b]:cuts[b + 1]]
         rows.setdefault(int(b), {}).update(zip(PIECE_COLUMNS, (
             pa.compress(b"".join(text[begins[i]:begins[i] + size[i]].tobytes() for i in own), "zstd", asbytes=True), short[own].tobytes(),
             doc[own].tobytes(), key[own].tobytes(), start[own].tobytes())))
-    columns = [*PIECE_COLUMNS, *DONE_COLUMNS]
     return pa.RecordBatch.from_arrays(
         [pa.array(list(rows), pa.int64()), *(pa.array([r.get(c, b"") for r in rows.values()], pa.binary())
-                                             for c in columns)], ["bucket", *columns])
+                                             for c in COLUMNS)], ["bucket", *COLUMNS])
 
 
 def prefix_intervals(common: np.ndarray, least: int) -> np.ndarray:
@@ -230,12 +238,22 @@ def maximal_repeats(data: np.ndarray, sizes: np.ndarray, least: int) -> tuple[np
     return np.repeat(np.arange(len(counts)), counts)[chosen], np.repeat(length, counts)[chosen], at[members][chosen]
 
 
+def _joined_spans(piece: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The spans with those of one piece joined where they overlap or touch; positions count over all pieces."""
+    order = np.argsort(starts, kind="stable")
+    piece, starts, ends = piece[order], starts[order], np.maximum.accumulate(ends[order])
+    new = np.ones(len(order), bool)
+    new[1:] = (starts[1:] > ends[:-1]) | (piece[1:] != piece[:-1])
+    return piece[new], starts[new], ends[np.append(new[1:], True)[:len(new)]]
+
+
 def _bucket_repeats(least: int):
     def run(table: pa.Table) -> pa.Table:
-        rows = {c: table.column(c).to_pylist() for c in (*PIECE_COLUMNS, *DONE_COLUMNS)}
+        rows = {c: table.column(c).to_pylist() for c in COLUMNS}
+        pieces_before = np.cumsum([0, *map(len, rows["sizes"])])[:-1]
         rows["data"] = [pa.decompress(data, int(np.frombuffer(sizes, np.uint8).sum(dtype=np.int64)), "zstd", asbytes=True)
                         for data, sizes in zip(rows["data"], rows["sizes"]) if sizes]
-        column = {c: np.frombuffer(b"".join(rows[c]), t) for c, t in {**PIECE_COLUMNS, **DONE_COLUMNS}.items()}
+        column = {c: np.frombuffer(b"".join(rows[c]), t) for c, t in COLUMNS.items()}
         sizes = column["sizes"].astype(np.int64)
         begins = np.cumsum(sizes) - sizes
         group, length, at = maximal_repeats(column["data"], sizes, least)
@@ -244,10 +262,20 @@ def _bucket_repeats(least: int):
         heads = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))[:len(group)]
         earliest = np.repeat(np.minimum.reduceat(doc, heads), np.diff(np.append(heads, len(group)))) if len(group) else doc
         later = doc > earliest
-        start = (column["starts"][piece] + at - begins[piece])[later]
-        keys = np.concatenate([column["done_keys"], column["keys"][piece][later]])
-        spans = np.stack([np.concatenate([column["done_starts"], start]), np.concatenate(
-            [column["done_starts"] + column["done_sizes"].astype(np.int64), start + length[later]])], 1).astype(np.int32)
+        piece, start, end = _joined_spans(piece[later], at[later], (at + length)[later])
+        # Every place of a piece loses what the piece loses.
+        copied = column["copy_pieces"] + np.repeat(pieces_before, [len(x) // 4 for x in rows["copy_pieces"]])
+        places = np.concatenate([np.arange(len(sizes)), copied])
+        order = np.argsort(places, kind="stable")
+        first = np.searchsorted(places[order], piece)
+        counts = np.searchsorted(places[order], piece, "right") - first
+        place = order[np.repeat(first - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())]
+        shift = np.concatenate([column["starts"], column["copy_starts"]])[place] - np.repeat(begins[piece], counts)
+        keys = np.concatenate([column["done_keys"], np.concatenate([column["keys"], column["copy_keys"]])[place]])
+        spans = np.stack([
+            np.concatenate([column["done_starts"], np.repeat(start, counts) + shift]),
+            np.concatenate([column["done_starts"] + column["done_sizes"].astype(np.int64),
+                            np.repeat(end, counts) + shift])], 1).astype(np.int32)
         names, which = np.unique(keys, return_inverse=True)
         rows = list(_packed(which, len(names), spans))
         return pa.table({"key": pa.array(names, pa.int64()), "spans": pa.array([r[1] for r in rows], pa.binary())})
@@ -289,7 +317,7 @@ def without_repeated_strings(docs: DataFrame, least: int = 50) -> DataFrame:
               .mapInArrow(_emit_anchors(least, anchor_buckets), "bucket bigint, anchors binary, keys binary")
               .groupBy("bucket").applyInArrow(_shared_anchors, "key bigint, anchors binary")
               .groupBy("key").agg(F.collect_list("anchors").alias("anchors")))
-    schema = ", ".join(["bucket bigint", *(f"{c} binary" for c in (*PIECE_COLUMNS, *DONE_COLUMNS))])
+    schema = ", ".join(["bucket bigint", *(f"{c} binary" for c in COLUMNS)])
     spans = (docs.join(shared, "key")
              .select("text", "key", F.coalesce("doc_id", F.lit(int(_LAST))).cast("bigint").alias("doc"), "anchors")
              .mapInArrow(_emit_pieces(least, piece_buckets), schema)

@@ -77,7 +77,8 @@ def test_near_duplicates_equal_brute_force(docs, rows, nothing):
     assert near_duplicates.near_duplicate_groups(nothing).count() == 0
 
 
-def test_repeated_strings_equal_brute_force(docs, rows, nothing):
+def without_earlier_strings(rows):
+    """What brute force leaves of each text: doc_id, bytes, removed bytes and the rest."""
     first = {}
     texts = [(i, (t or "").encode()) for i, t, *_ in rows]
     for i, data in texts:
@@ -91,12 +92,32 @@ def test_repeated_strings_equal_brute_force(docs, rows, nothing):
             if first[data[at:at + 50]] < (float("inf") if i is None else i):
                 gone[at:at + 50] = True
         want.append((i, len(data), int(gone.sum()), np.frombuffer(data, np.uint8)[~gone].tobytes()))
+    return want
+
+
+def test_repeated_strings_equal_brute_force(docs, rows, nothing):
+    want = without_earlier_strings(rows)
     got = repeated_strings.without_repeated_strings(docs).drop("n_spans").collect()
     assert sorted(map(repr, map(tuple, want))) == sorted(repr((a, b, c, bytes(d))) for a, b, c, d in got)
     assert any(removed for _, _, removed, _ in want)
     assert repeated_strings.without_repeated_strings(nothing).count() == 0
 
 
+def test_strings_repeated_inside_a_later_document(spark):
+    r = random.Random(8)
+    passage, phrase = prose(r, 80), prose(r, 6) + " "
+    rows = [(1, f"{prose(r, 5)} {passage} {phrase * 3}"), (2, " ".join(f"{prose(r, 9)} {passage}" for _ in range(4))),
+            (3, phrase * 60), (None, f"{passage} {prose(r, 9)}"), (None, f"{prose(r, 9)} {passage}")]
+    # Every document comes in a batch of its own, so none meets an earlier one before the buckets.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    try:
+        got = repeated_strings.without_repeated_strings(
+            spark.createDataFrame(rows, "doc_id long, text string")).drop("n_spans").collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted(map(repr, without_earlier_strings(rows))) == sorted(repr((a, b, c, bytes(d))) for a, b, c, d in got)
+
+
 def test_prefix_intervals_are_those_of_the_suffix_tree():
     text = b"banana$"
     order = sorted(range(len(text)), key=lambda i: text[i:])
