@@ -1,94 +1,78 @@
 """Removing runs of lines that an earlier document, or an earlier place, already has.
 
-The hashes of ``RUN_LINES`` consecutive lines are winnowed: of every ``WINDOW`` such hashes in a
-row, the smallest becomes a fingerprint. Whatever the surroundings, two copies of a run of
-``RUN_LINES + WINDOW - 1`` lines choose the same one. Each fingerprint is joined to the first
-place that has it. A match is then extended both ways, by comparing the two documents line by
-line at that distance from each other, and what agrees is deleted from the later one.
+A run of lines counts when it has ``RUN_LINES`` lines or ``RUN_WORDS`` words. Every longer run that
+counts is covered by runs of ``RUN_LINES`` lines, so those, and the shorter runs with enough words,
+are all that need comparing. Each is joined by its hash to the first place that has it, and is
+deleted everywhere else. No run is left out, so what is found does not depend on the surroundings.
 
 Everything is DataFrame code: a document's lines are an array of hashes in its own row, and only
-fingerprints are shuffled.
+hashes of runs are shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.session import checkpointed
 
 RUN_LINES = 3
-WINDOW = 2
+RUN_WORDS = 50
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def _lined(docs: DataFrame) -> DataFrame:
-    """For each document its key, rank in the corpus order, the numbers of its lines that hold a
-    word, and the hash of each run of ``RUN_LINES`` of those."""
-    lines = F.split("text", "\n")
-    worded = F.filter(F.transform(lines, lambda line, i: F.struct(i.alias("at"), line.alias("line"))),
-                      lambda x: x["line"].rlike(r"[^\x20\x09-\x0D]"))
-    rows = docs.select("_key", "doc_id", F.transform(worded, lambda x: F.struct(
-        x["at"].alias("at"), F.xxhash64(x["line"]).alias("hash"))).alias("lines"))
-    return (rows.where(F.size("lines") >= RUN_LINES)
-            .select("_key", F.struct(F.col("doc_id").isNull(), "doc_id", "_key").alias("order"),
-                    F.transform("lines", lambda x: x["at"]).alias("at"),
-                    F.transform("lines", lambda x: x["hash"]).alias("hashes"))
-            .withColumn("runs", F.transform(
-                F.sequence(F.lit(1), F.size("hashes") - (RUN_LINES - 1)),
-                lambda i: F.xxhash64(*(F.element_at("hashes", i + k) for k in range(RUN_LINES)))))
-            .drop("hashes"))
-
-
-def _fingerprints(lined: DataFrame) -> DataFrame:
-    """``_key, order, hash, place`` of the smallest run hash of every window."""
-    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("runs") - (WINDOW - 1)))
-    least = F.transform(starts, lambda i: F.array_min(F.transform(
-        F.sequence(i, F.least(i + (WINDOW - 1), F.size("runs"))),
-        lambda j: F.struct(F.element_at("runs", j).alias("hash"), j.alias("place")))))
-    return (lined.select("_key", "order", F.explode(F.array_distinct(least)).alias("f"))
-            .select("_key", "order", "f.hash", "f.place"))
-
-
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """``_key, deleted``: the sorted numbers of the lines to delete, for documents with any."""
-    lined = checkpointed(_lined(docs).dropDuplicates(["_key"]))
-    prints = _fingerprints(lined)
-    first = prints.groupBy("hash").agg(F.min(F.struct("order", "place")).alias("first"), F.count(F.lit(1)).alias("n"))
-    matches = (prints.join(first.where("n > 1"), "hash")
-               .where("_key <> first.order._key or place <> first.place")
-               .select("_key", F.col("first.order._key").alias("_first"),
-                       (F.col("place") - F.col("first.place")).alias("shift")).distinct())
-    # Along one shift, the runs of both documents agree exactly where their lines repeat.
-    start = F.greatest(F.lit(1), F.col("shift") + 1)
-    end = F.least(F.size("runs"), F.size("first_runs") + F.col("shift"))
-    same = F.filter(F.sequence(start, end),
-                    lambda i: F.element_at("runs", i) == F.element_at("first_runs", i - F.col("shift")))
-    found = (matches.join(lined.select(F.col("_key").alias("_first"), F.col("runs").alias("first_runs")), "_first")
-             .join(lined.select("_key", "at", "runs"), "_key")
-             .select("_key", F.transform(F.flatten(F.transform(
-                 same, lambda i: F.sequence(i, i + (RUN_LINES - 1)))), lambda i: F.element_at("at", i)).alias("lines"))
-             .select("_key", F.explode(F.array_distinct("lines")).alias("line")))
-    return found.groupBy("_key").agg(F.array_sort(F.collect_set("line")).alias("deleted"))
+    """For each document its rank in the corpus order, and the number, words and hash of each of its
+    lines that holds a word."""
+    lines = F.transform(F.split("text", "\n"), lambda line, at: F.struct(
+        at.alias("at"), F.regexp_count(line, F.lit(WORD)).alias("words"), F.xxhash64(line).alias("hash")))
+    return docs.select(F.struct(F.col("doc_id").isNull(), "doc_id", "_key").alias("order"),
+                       F.filter(lines, lambda x: x["words"] > 0).alias("lines"))
+
+
+def _runs(lined: DataFrame) -> DataFrame:
+    """``order, hash, at, until`` (first and last line) of every run to compare."""
+    def run(i: Column, length: int) -> Column:
+        lines = [F.get("lines", i + k) for k in range(length)]
+        counts = lines[-1].isNotNull()
+        if length < RUN_LINES:
+            counts &= sum((x["words"] for x in lines), F.lit(0)) >= RUN_WORDS
+        return F.when(counts, F.struct(F.xxhash64(*(x["hash"] for x in lines)).alias("hash"),
+                                       lines[0]["at"].alias("at"), lines[-1]["at"].alias("until")))
+
+    runs = F.flatten(F.transform("lines", lambda _, i: F.array(*(run(i, n + 1) for n in range(RUN_LINES)))))
+    return lined.select("order", F.explode_outer(runs).alias("run")).where("run is not null").select("order", "run.*")
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """``_key, runs``: first and last line of each run that comes earlier, for documents with any."""
+    runs = _runs(checkpointed(_lined(docs)))
+    first = runs.groupBy("hash").agg(F.min(F.struct("order", "at")).alias("first"), F.count(F.lit(1)).alias("n"))
+    return (runs.join(first.where("n > 1"), "hash").where(F.struct("order", "at") > F.col("first"))
+            .groupBy(F.col("order._key").alias("_key")).agg(F.collect_set(F.struct("at", "until")).alias("runs")))
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with a shorter ``text`` where runs of lines repeat, and ``n_deleted``, the number of
     lines removed.
 
-    Of equal runs the one in the document with the smallest doc_id stays (null last), within a
-    document the first. Runs are judged on the input, not on what is left. Lines without a word
-    never count and always stay. Runs shorter than ``RUN_LINES`` stay; from ``RUN_LINES + WINDOW - 1``
-    lines on every repeat is found. A null text stays null. Rows with equal doc_id and text are
-    one document here, and each gets its result. A column named ``n_deleted`` is replaced.
+    Removes every line in a run of at least ``RUN_LINES`` lines or ``RUN_WORDS`` words that comes
+    earlier. Of equal runs the one in the document with the smallest doc_id stays (null last), within
+    a document the first. Runs are judged on the input, not on what is left. Lines without a word
+    never count and always stay. A null text stays null. Rows with equal doc_id and text are one
+    document here, and each gets its result. A column named ``n_deleted`` is replaced.
     """
     keyed = docs.drop("n_deleted").withColumn("_key", F.xxhash64("doc_id", "text"))
-    deleted = repeated_lines(keyed)
-    lines = F.split("text", "\n")
+    numbers = F.flatten(F.transform("runs", lambda run: F.sequence(run["at"], run["until"])))
+    lined = (keyed.join(repeated_runs(keyed), "_key", "left")
+             .withColumn("_lines", F.when(F.col("runs").isNotNull(), F.split("text", "\n")))
+             .withColumn("_deleted", F.filter(F.array_sort(F.array_distinct(numbers)),
+                                              lambda i: F.get("_lines", i).rlike(WORD))))
     # Keeps what lies between the deleted lines.
-    borders = F.concat(F.array(F.lit(-1)), F.col("deleted"), F.array(F.size(lines)))
-    kept = F.flatten(F.transform(F.sequence(F.lit(1), F.size(borders) - 1), lambda i: F.slice(
-        lines, F.element_at(borders, i) + 2, F.element_at(borders, i + 1) - F.element_at(borders, i) - 1)))
-    return (keyed.join(deleted, "_key", "left")
-            .withColumn("text", F.when(F.col("deleted").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
-            .withColumn("n_deleted", F.coalesce(F.size("deleted"), F.lit(0)))
+    borders = F.concat(F.array(F.lit(-1)), F.col("_deleted"), F.array(F.size("_lines")))
+    kept = F.flatten(F.zip_with(
+        F.slice(borders, 1, F.size(borders) - 1), F.slice(borders, 2, F.size(borders) - 1),
+        lambda before, after: F.slice("_lines", before + 2, after - before - 1)))
+    return (lined.withColumn("text", F.when(F.col("runs").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
+            .withColumn("n_deleted", F.coalesce(F.size("_deleted"), F.lit(0)))
             .select(*[c for c in docs.columns if c != "n_deleted"], "n_deleted"))

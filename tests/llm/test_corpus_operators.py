@@ -138,6 +138,16 @@ def test_repeated_lines(spark):
     assert line_runs.without_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_repeated_passages_of_one_or_two_lines(spark):
+    r = random.Random(9)
+    long, half, other, short = prose(r, 50), prose(r, 25), prose(r, 25), prose(r, 24)
+    texts = [f"a\n{long}\nb\n{half}\n{other}\nc\n{short}\n{other}", f"d\n{long}\ne", long, f"{half}\n \n{other}\nf",
+             f"{short}\n{other}\ng"]
+    got = line_runs.without_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert sorted(map(tuple, got.collect())) == [
+        (0, texts[0], 0), (1, "d\ne", 1), (2, "", 1), (3, " \nf", 2), (4, texts[4], 0)]
+
+
 def test_source_mix_meets_its_targets(spark, docs, nothing):
     r = random.Random(1)
     many = spark.createDataFrame([(i, "w " * r.randint(0, 60), ["x", "y", None, "z"][i % 4]) for i in range(2000)],
