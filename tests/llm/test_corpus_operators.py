@@ -2,6 +2,7 @@
 odd rows: null and empty texts, a long one, repeated rows, null ids, and clashing columns."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -258,3 +259,29 @@ def test_secret_tagger_adds_what_patterns_miss(spark, nothing):
     assert found[201] == found[202] == []
     assert found[203][:2] == [(0, 17, "assign"), (30, 50, "access")]
     assert secrets.find_secrets(nothing).count() == 0
+
+
+def test_secret_tagger_reads_whole_texts(spark):
+    # All credentials here are made up for the test.
+    r = random.Random(7)
+    # No pattern lists the word of document 200, and its value is short and all digits.
+    rows = [(i, f"{prose(r, 12)} {r.choice(['secret', 'token', 'password'])} = {r.randint(10**7, 10**8)} {prose(r, 12)}")
+            for i in range(150)]
+    rows += [(200, f"{prose(r, 40)} pwd = 59372615 {prose(r, 40)}"), (201, prose(r, 90))]
+    found = {row.doc_id: row.spans for row in secrets.find_secrets(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [rows[150][1][s.start:s.end] for s in found[200]] == ["59372615"]
+    assert found[201] == []
+
+
+def test_tags_of_texts_side_by_side_are_the_best_of_each():
+    r = np.random.default_rng(4)
+    model = secrets.SecretTagger(np.zeros((1, 3)), r.normal(size=(3, 3)))
+    sizes = [1, 2, 5, 6, 6, 3]
+    scores = r.normal(size=(sum(sizes), 3)) * 3
+    starts = np.cumsum(sizes) - sizes
+    tags = np.split(model.tags(scores, starts), starts[1:])
+    for own, got in zip(np.split(scores, starts[1:]), tags):
+        ways = [w for w in itertools.product(range(3), repeat=len(own)) if w[0] != secrets.INSIDE]
+        assert tuple(got) == max(ways, key=lambda w: sum(own[i, t] for i, t in enumerate(w)) + sum(
+            model.moves[a, b] for a, b in zip(w, w[1:])))
