@@ -149,6 +149,14 @@ def test_repeated_passages_of_one_or_two_lines(spark):
         (0, texts[0], 0), (1, "d\ne", 1), (2, "", 1), (3, " \nf", 2), (4, texts[4], 0)]
 
 
+def test_a_run_comes_earlier_in_two_parts(spark):
+    for letter in "defghijk":  # document 0 has a part of what document 2 repeats from document 1
+        tail = f"b\nc\n{letter}"
+        docs = spark.createDataFrame([(0, f"x\n{tail}"), (1, f"a\n{tail}"), (2, f"a\n{tail}")], "doc_id long, text string")
+        got = line_runs.without_repeated_lines(docs).collect()
+        assert sorted(map(tuple, got)) == [(0, f"x\n{tail}", 0), (1, "a", 3), (2, "", 4)]
+
+
 def test_source_mix_meets_its_targets(spark, docs, nothing):
     r = random.Random(1)
     many = spark.createDataFrame([(i, "w " * r.randint(0, 60), ["x", "y", None, "z"][i % 4]) for i in range(2000)],
