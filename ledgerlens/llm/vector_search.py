@@ -89,6 +89,20 @@ def _highest(k: int):
     return run
 
 
+def _pairs(query_blocks: DataFrame, blocks: DataFrame, parts: int) -> DataFrame:
+    """Every query block beside every block of its length.
+
+    Vectors mostly have one length, which as the only key would bring all pairs to one task. So the
+    blocks are dealt over ``parts`` numbered parts, and the query blocks go to each of them.
+    """
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit(2**33 - 1))
+    others = blocks.select("length", F.col("ids").alias("other_ids"),
+                           F.col("components").alias("other_components"), F.col("norm").alias("other_norm"),
+                           ((F.spark_partition_id() + row) % parts).alias("part"))
+    everywhere = query_blocks.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(parts - 1).cast("bigint"))))
+    return everywhere.join(others, ["length", "part"])
+
+
 def top_k(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` highest inner products of each query.
 
@@ -108,15 +122,15 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
 
     query_blocks, blocks = packed(queries), packed(vectors)
     query_blocks = query_blocks.withColumn("block", F.monotonically_increasing_id())
-    largest = query_blocks.agg(F.max("norm")).first()[0], blocks.agg(F.max("norm")).first()[0]
+    most, n_blocks = blocks.agg(F.max("norm"), F.count(F.lit(1))).first()
+    largest = query_blocks.agg(F.max("norm")).first()[0], most
+    parts = max(1, min(n_blocks, 2 * queries.sparkSession.sparkContext.defaultParallelism))
     reach = int((largest[0] or 0) * (largest[1] or 0)) + 2
     width = -(-2 * reach // BINS)
-    others = blocks.select("length", F.col("ids").alias("other_ids"),
-                           F.col("components").alias("other_components"), F.col("norm").alias("other_norm"))
 
     def scored(state: DataFrame) -> DataFrame:
         own = state.groupBy("block").agg(F.collect_list(F.struct("key", "low", "span", "width")).alias("state"))
-        return query_blocks.join(own, "block").join(others, "length")
+        return _pairs(query_blocks.join(own, "block"), blocks, parts)
 
     state = checkpointed(query_blocks.mapInArrow(_keys, "block bigint, key bigint")
                          .select("block", "key", F.lit(-reach).cast("bigint").alias("low"),

@@ -209,6 +209,22 @@ def test_top_k_equals_brute_force(spark):
     assert vector_search.top_k(vectors.limit(0), vectors, 5).count() == 0
 
 
+def test_vectors_of_one_length_are_scored_by_several_tasks(spark):
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in conf}
+    blocks = spark.range(0, 12, 1, 4).selectExpr("8L length", "cast(id as string) ids", "'' components", "1D norm")
+    queries = spark.range(3).selectExpr("8L length", "id block")
+    try:
+        for key, value in conf.items():
+            spark.conf.set(key, value)
+        pairs = vector_search._pairs(queries, blocks, 6).select("block", "other_ids", F.spark_partition_id()).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sorted((a, int(b)) for a, b, _ in pairs) == [(a, b) for a in range(3) for b in range(12)]
+    assert len({task for *_, task in pairs}) > 1
+
+
 def test_url_rules_equal_regular_expressions(spark):
     rules = [url_rules.UrlRule("com", "/", "allow"), url_rules.UrlRule("a.com", "/x*z/", "block"),
              url_rules.UrlRule("www.a.com", "/", "allow"), url_rules.UrlRule("*.org", "/" + "long" * 40, "block")]
