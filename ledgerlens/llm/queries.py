@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import (line_runs, mixing, near_duplicates, packing, quality_classifier,
-                            quality_rules, repeated_strings, secrets, url_rules, vector_search)
+                            quality_rules, repeated_strings, secrets, token_counts, url_rules, vector_search)
 from ledgerlens.sources.tables import read_table
 
 #: Sources take these weights in turn; the mix holds MIX_SHARE times the corpus's words.
@@ -104,3 +104,14 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+#: Texts above this many tokens do not fit into the model's context.
+CONTEXT_TOKENS = 4096
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of each document in bytes and tokens, and whether it is too long for one context."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    counts = token_counts.count_tokens(read_table(spark, data_dir, "documents"), model)
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
