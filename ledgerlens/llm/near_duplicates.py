@@ -9,10 +9,10 @@ Two documents are linked when their sets of word shingles have a Jaccard similar
 2. Classes that agree on all minima of a band share a bucket. In each bucket every class is
    linked to the smallest one; signatures, then full sets, confirm the links, and connected
    components join them. That settles most buckets without listing their pairs.
-3. Buckets that still hold several components are split into blocks of ``BLOCK`` classes. Each
-   pair of blocks is compared inside a task, signature by signature, and only pairs from
-   different components with similar signatures leave it. Full sets confirm these as well, so a
-   link is missed only where no band agrees: about 4 in a million at the threshold itself.
+3. Buckets that still hold several components are split into blocks. Each pair of blocks is
+   compared inside a task, by signature and then on full sets, and only links that join two
+   components leave it. A link is missed only where no band agrees: about 4 in a million at the
+   threshold itself.
 """
 
 from __future__ import annotations
@@ -32,7 +32,8 @@ from ledgerlens.session import checkpointed
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 BANDS, ROWS = 64, 6
-BLOCK = 512
+#: Classes, and shingles, of a block of a large bucket.
+BLOCK, BLOCK_SHINGLES = 2048, 1 << 20
 #: Shingles on each side of a grid cell in which pairs are confirmed.
 CELL_SHINGLES = 1 << 21
 #: Pairs whose signatures agree on a smaller share are not compared further. At the similarity
@@ -100,34 +101,15 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = pa.array((s.view(np.int64) for s in shingle_sets(batch.column("text"))),
                         pa.list_(pa.int64()))
-        yield pa.RecordBatch.from_arrays([batch.column("class"), sets], ["class", "shingles"])
+        yield pa.RecordBatch.from_arrays([batch.column("class"), batch.column("marks"), sets], ["class", "marks", "shingles"])
 
 
-def _similar_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of two blocks of one bucket: different components, similar signatures, and at most
-    one earlier band in which their marks agree (so each pair leaves two buckets at most; marks can
-    agree by chance in a band that the two do not share, hardly ever in two)."""
-    def block(row: dict, side: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        members = row[side]
-        return (np.array([m["class"] for m in members]), np.array([m["root"] for m in members]),
-                np.frombuffer(b"".join(m["marks"] for m in members), np.uint8)
-                .reshape(len(members), BANDS * ROWS))
-
-    for batch in batches:
-        left, right = [], []
-        for row in batch.to_pylist():
-            ids, roots, marks = block(row, "left")
-            others, other_roots, other_marks = block(row, "right")
-            for i in range(len(ids)):
-                new = np.flatnonzero((roots[i] != other_roots) & (
-                    (ids[i] < others) if row["same"] else True))
-                same = marks[i] == other_marks[new]
-                near = same.mean(1) >= SIGNATURE_SHARE
-                first = same[near].reshape(-1, BANDS, ROWS)[:, :row["band"]].all(2).sum(1) < 2
-                found = others[new[near][first]]
-                left.append(np.full(len(found), ids[i])), right.append(found)
-        columns = [pa.array(np.concatenate(x) if x else [], pa.int64()) for x in (left, right)]
-        yield pa.RecordBatch.from_arrays(columns, ["a", "b"])
+def _similar(own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """Which of the other shingle sets are similar enough to a set."""
+    sizes = np.array([len(x) for x in others])
+    found = np.isin(np.concatenate(others), own)
+    common = np.add.reduceat(found, np.cumsum(sizes) - sizes, dtype=np.int64)
+    return 100 * common >= SIMILAR_PERCENT * (len(own) + sizes - common)
 
 
 def _confirm_cell(pairs: pa.Table, members: pa.Table) -> pa.Table:
@@ -139,11 +121,7 @@ def _confirm_cell(pairs: pa.Table, members: pa.Table) -> pa.Table:
     similar = np.zeros(len(firsts), bool)
     cuts = np.flatnonzero(np.diff(firsts, prepend=-1, append=-1))
     for start, end in zip(cuts, cuts[1:]):
-        own, near = sets[firsts[start]], [sets[i] for i in others[start:end]]
-        sizes = np.array([len(x) for x in near])
-        found = np.isin(np.concatenate(near), own)
-        common = np.add.reduceat(found, np.cumsum(sizes) - sizes, dtype=np.int64)
-        similar[start:end] = 100 * common >= SIMILAR_PERCENT * (len(own) + sizes - common)
+        similar[start:end] = _similar(sets[firsts[start]], [sets[i] for i in others[start:end]])
     return pairs.filter(pa.array(similar))
 
 
@@ -157,7 +135,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     cell = lambda name: F.pmod(F.xxhash64(name), F.lit(side))
     pairs = checkpointed(pairs.distinct().withColumn("cell", cell("a") * side + cell("b")))
     members = (pairs.select(F.col("cell").alias("needed_in"), F.explode(F.array("a", "b")).alias("class"))
-               .distinct().join(sets, "class"))
+               .distinct().join(sets.drop("marks"), "class"))
     return pairs.groupBy("cell").cogroup(members.groupBy("needed_in")).applyInArrow(_confirm_cell, "a bigint, b bigint")
 
 
@@ -170,17 +148,18 @@ def _shared_buckets(signatures: DataFrame) -> DataFrame:
 
 
 def _full_sets(signatures: DataFrame, docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The shingle set of each wanted class, from one text that has it."""
-    holders = (signatures.select("class", "text_key").join(wanted.select("class").distinct(), "class")
-               .groupBy("class").agg(F.min("text_key").alias("text_key")))
+    """The signature and the shingle set of each wanted class, from one text that has it."""
+    holders = (signatures.select("class", "text_key", "marks").join(wanted.select("class").distinct(), "class")
+               .groupBy("class").agg(F.min_by(F.struct("text_key", "marks"), "text_key").alias("holder"))
+               .select("class", "holder.*"))
     return (docs.select("text_key", "text").join(holders, "text_key")
-            .mapInArrow(_sets, "class bigint, shingles array<bigint>").dropDuplicates(["class"]))
+            .mapInArrow(_sets, "class bigint, marks binary, shingles array<bigint>").dropDuplicates(["class"]))
 
 
-def _bucket_pairs(signatures: DataFrame, shared: DataFrame) -> DataFrame:
+def _bucket_pairs(shared: DataFrame, sets: DataFrame) -> DataFrame:
     """Each class with the smallest class of every bucket it is in, if signatures are similar."""
     pairs = shared.where("class > head").select(F.col("head").alias("a"), F.col("class").alias("b")).distinct()
-    marks = _marks(signatures, pairs.select(F.explode(F.array("a", "b")).alias("class")))
+    marks = sets.select("class", "marks")
     share = F.expr(f"size(filter(sequence(1, {BANDS * ROWS}), "
                    "i -> substring(left, i, 1) = substring(right, i, 1)))") / F.lit(BANDS * ROWS)
     return (pairs.join(marks.select(F.col("class").alias("a"), F.col("marks").alias("left")), "a")
@@ -188,29 +167,70 @@ def _bucket_pairs(signatures: DataFrame, shared: DataFrame) -> DataFrame:
             .where(share >= SIGNATURE_SHARE).select("a", "b"))
 
 
-def _marks(signatures: DataFrame, wanted: DataFrame) -> DataFrame:
-    return (signatures.select("class", "marks").join(wanted.distinct(), "class", "left_semi")
-            .dropDuplicates(["class"]))
+def _joining_links(rows: pa.Table, members: pa.Table) -> pa.Table:
+    """Links between classes of one bucket that join two components, for all buckets of a task.
+
+    Pairs are compared by signature, then on full sets. A pair is left to the first two bands in
+    which its marks agree, so that it is compared in two buckets at most (marks can agree by chance
+    in a band that the two do not share, hardly ever in two). What a link joins is one
+    component from then on, so a bucket gives fewer links than it has members.
+    """
+    classes = members.column("class").to_numpy()
+    order = np.argsort(classes)
+    marks = np.frombuffer(b"".join(members.column("marks").to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)
+    sets = [x.values.to_numpy() for x in members.column("shingles")]
+    rows = rows.sort_by([(name, "ascending") for name in ("bucket", "low", "high", "member")])
+    column = {name: rows.column(name).to_numpy() for name in ("bucket", "band", "low", "high", "block", "member", "root")}
+    place = order[np.searchsorted(classes, column["member"], sorter=order)]
+    cell = np.stack([column[name] for name in ("bucket", "low", "high")])
+    cuts = np.flatnonzero(np.concatenate([[True], (cell[:, 1:] != cell[:, :-1]).any(0), [True]]))
+    links: list[tuple[int, int]] = []
+    for start, end in zip(cuts, cuts[1:]):
+        own, root, block = place[start:end], column["root"][start:end].copy(), column["block"][start:end]
+        low, high, band = (int(column[name][start]) for name in ("low", "high", "band"))
+        for i in np.flatnonzero(block == low):
+            others = np.flatnonzero((block == high) & (root != root[i]))
+            others = others[others > i] if low == high else others
+            same = marks[own[others]] == marks[own[i]]
+            near = same.mean(1) >= SIGNATURE_SHARE
+            others, same = others[near], same[near]
+            others = others[same.reshape(-1, BANDS, ROWS)[:, :band].all(2).sum(1) < 2]
+            if not len(others):
+                continue
+            others = others[_similar(sets[own[i]], [sets[j] for j in own[others]])]
+            joined, first = np.unique(root[others], return_index=True)
+            links += [(classes[own[i]], classes[own[j]]) for j in others[first]]
+            root[np.isin(root, joined)] = root[i]
+    return pa.table({name: pa.array([link[side] for link in links], pa.int64()) for side, name in enumerate("ab")})
 
 
-def _open_bucket_pairs(signatures: DataFrame, shared: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs of classes in one bucket that no chain of confirmed links joins yet."""
+def _open_bucket_links(shared: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between classes of one bucket that no chain of confirmed links joins yet.
+
+    A large bucket is dealt over a square grid of blocks, so each task holds two blocks. Small
+    ones share tasks.
+    """
     rows = (shared.select("class", "bucket", F.pmod("bucket", F.lit(BANDS)).alias("band"))
+            .join(sets.select("class", F.size("shingles").alias("size")), "class")
             .join(roots.withColumnRenamed("node", "class"), "class", "left")
             .withColumn("root", F.coalesce("root", "class")))
-    several = (rows.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"),
-                                          F.count(F.lit(1)).alias("members"))
-               .where("low < high").select("bucket", F.ceil(F.col("members") / BLOCK).alias("blocks")))
-    rows = checkpointed(rows.join(several, "bucket"))
-    blocks = (rows.join(_marks(signatures, rows.select("class")), "class")
-              .withColumn("block", F.pmod(F.xxhash64("class"), "blocks"))
-              .groupBy("bucket", "band", "block")
-              .agg(F.collect_list(F.struct("class", "root", "marks")).alias("members")))
-    blocks = checkpointed(blocks)
-    right = blocks.select("bucket", F.col("block").alias("other"), F.col("members").alias("right"))
-    return (blocks.withColumnRenamed("members", "left").join(right, "bucket").where("block <= other")
-            .select("band", (F.col("block") == F.col("other")).alias("same"), "left", "right")
-            .mapInArrow(_similar_pairs, "a bigint, b bigint"))
+    open_buckets = (rows.groupBy("bucket").agg(
+        F.min("root").alias("least"), F.max("root").alias("most"), F.count(F.lit(1)).alias("members"), F.sum("size").alias("shingles"))
+        .where("least < most").select("bucket", "shingles", F.ceil(F.greatest(
+            F.col("members") / BLOCK, F.col("shingles") / BLOCK_SHINGLES)).alias("blocks")))
+    open_buckets = checkpointed(open_buckets)
+    tasks = (open_buckets.agg(F.sum("shingles")).first()[0] or 0) // BLOCK_SHINGLES + 1
+    block = F.pmod(F.xxhash64("class"), "blocks")
+    other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
+    cells = (rows.join(open_buckets.drop("shingles"), "bucket").withColumn("block", block).withColumn("other", other)
+             .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+             .withColumn("cell", F.when(F.col("blocks") > 1, F.xxhash64("bucket", "low", "high"))
+                         .otherwise(F.pmod(F.xxhash64("bucket"), F.lit(tasks))))
+             .select("cell", "bucket", "band", "low", "high", "block", F.col("class").alias("member"), "root"))
+    cells = checkpointed(cells)
+    members = (cells.select(F.col("cell").alias("needed_in"), F.col("member").alias("class")).distinct()
+               .join(sets, "class"))
+    return cells.groupBy("cell").cogroup(members.groupBy("needed_in")).applyInArrow(_joining_links, "a bigint, b bigint")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -228,9 +248,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     full = signatures.where("class is not null")
     shared = checkpointed(_shared_buckets(full))
     sets = checkpointed(_full_sets(full, docs, shared))
-    links = checkpointed(_confirmed(_bucket_pairs(full, shared), sets))
+    links = checkpointed(_confirmed(_bucket_pairs(shared, sets), sets))
     roots = connected_components(links)
-    more = _confirmed(_open_bucket_pairs(full, shared, roots), sets)
+    more = _open_bucket_links(shared, roots, sets)
     roots = connected_components(links.unionByName(more))
     named = (full.groupBy("class").agg(F.min("doc_id").alias("first_id"))
              .join(roots.withColumnRenamed("node", "class"), "class", "left")

@@ -55,20 +55,23 @@ def test_components_of_a_long_chain(spark):
         **dict.fromkeys(range(31), 0), 60: 60, 70: 60}
 
 
-def test_near_duplicates_equal_brute_force(docs, rows, nothing):
+def brute_groups(texts):
+    """The shingle set of each id, and the smallest id that similar texts lead to."""
     def shingles(text):
         words = WORD.findall((text or "").lower())
         return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
-    sets = {i: shingles(t) for i, t, *_ in rows if i is not None}
+    sets = {i: shingles(t) for i, t in texts}
+    links = [(a, b) for a, b in itertools.combinations(sorted(sets), 2)
+             if (common := len(sets[a] & sets[b])) and 100 * common >= 75 * len(sets[a] | sets[b])]
     group = {i: i for i in sets}
-    for _ in range(len(sets)):
-        for a in sets:
-            for b in sets:
-                common = len(sets[a] & sets[b])
-                if common and 100 * common >= 75 * len(sets[a] | sets[b]) and group[b] > group[a]:
-                    group[b] = group[a]
-        if all(group[group[i]] == group[i] for i in group):
-            break
+    while any(group[a] != group[b] for a, b in links):
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    return sets, group
+
+
+def test_near_duplicates_equal_brute_force(docs, rows, nothing):
+    sets, group = brute_groups((i, t) for i, t, *_ in rows if i is not None)
     got = near_duplicates.near_duplicate_groups(docs).collect()
     assert len(got) == len(rows)
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got if r.doc_id is not None} == {
@@ -78,20 +81,38 @@ def test_near_duplicates_equal_brute_force(docs, rows, nothing):
     assert near_duplicates.near_duplicate_groups(nothing).count() == 0
 
 
-def without_earlier_strings(rows):
+@pytest.mark.parametrize("block", [2048, 7])
+def test_groups_just_around_the_threshold(spark, monkeypatch, block):
+    """Copies of one text that are similar to some others only, in one block or in many."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    r = random.Random(11)
+    base = prose(r, 200).split()
+    texts = []
+    for i in range(150):
+        copy = list(base)
+        for place in r.sample(range(200), r.randint(3, 9)):
+            copy[place] = f"w{r.randint(0, 3)}"
+        texts.append((i, " ".join(copy)))
+    _, group = brute_groups(texts)
+    assert 1 < len(set(group.values())) < 150
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string").repartition(4))
+    assert {row.doc_id: row.component_id for row in got.collect()} == group
+
+
+def without_earlier_strings(rows, least=50):
     """What brute force leaves of each text: doc_id, bytes, removed bytes and the rest."""
     first = {}
     texts = [(i, (t or "").encode()) for i, t, *_ in rows]
     for i, data in texts:
-        for at in range(len(data) - 49):
-            key, order = data[at:at + 50], float("inf") if i is None else i
+        for at in range(len(data) - least + 1):
+            key, order = data[at:at + least], float("inf") if i is None else i
             first[key] = min(first.get(key, order), order)
     want = []
     for i, data in texts:
         gone = np.zeros(len(data), bool)
-        for at in range(len(data) - 49):
-            if first[data[at:at + 50]] < (float("inf") if i is None else i):
-                gone[at:at + 50] = True
+        for at in range(len(data) - least + 1):
+            if first[data[at:at + least]] < (float("inf") if i is None else i):
+                gone[at:at + least] = True
         want.append((i, len(data), int(gone.sum()), np.frombuffer(data, np.uint8)[~gone].tobytes()))
     return want
 
@@ -104,6 +125,13 @@ def test_repeated_strings_equal_brute_force(docs, rows, nothing):
     assert repeated_strings.without_repeated_strings(nothing).count() == 0
 
 
+@pytest.mark.parametrize("least", [20, 140, 300])
+def test_other_string_lengths(docs, rows, least):
+    got = repeated_strings.without_repeated_strings(docs, least).drop("n_spans").collect()
+    want = without_earlier_strings(rows, least)
+    assert sorted(map(repr, map(tuple, want))) == sorted(repr((a, b, c, bytes(d))) for a, b, c, d in got)
+
+
 def test_strings_repeated_inside_a_later_document(spark):
     r = random.Random(8)
     passage, phrase = prose(r, 80), prose(r, 6) + " "
