@@ -20,6 +20,8 @@ date is voided as a whole.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,6 +40,12 @@ _STARTS_ARRAY = r"^[ \t\r\n]*\["
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
+def _as_list(text: Column) -> Column:
+    """The cell as a JSON array: a lone object is put in brackets."""
+    return F.when(text.rlike(_STARTS_OBJECT), F.concat(F.lit("["), text, F.lit("]"))) \
+        .when(text.rlike(_STARTS_ARRAY), text)
+
+
 def claim_maps(text: Column, value_type: str = "string") -> Column:
     """Cell text to ``array<map<string,value_type>>``; null when the cell is not one strict
     JSON object or array. Elements that are not objects come back as nulls: stage this column
@@ -51,9 +59,7 @@ def claim_maps(text: Column, value_type: str = "string") -> Column:
     empty sentinel, and a wrapped lone object exactly one element.
     """
     is_object = text.rlike(_STARTS_OBJECT)
-    as_list = F.when(is_object, F.concat(F.lit("["), text, F.lit("]"))) \
-        .when(text.rlike(_STARTS_ARRAY), text)
-    parsed = F.from_json(F.concat(F.lit("["), as_list, F.lit(",[]]")),
+    parsed = F.from_json(F.concat(F.lit("["), _as_list(text), F.lit(",[]]")),
                          f"array<array<map<string,{value_type}>>>", JSON_OPTIONS)
 
     def checked(wrapper: Column) -> Column:
@@ -111,6 +117,23 @@ def normalize(maps: Column) -> Column:
                   F.transform(maps, typed_claim))
 
 
+#: How a further field of a simple type is read from its text.
+_FROM_TEXT = {"string": blank_to_null, "double": _amount, "date": parse_dmy_date}
+
+
+def further_fields(text: Column, fields: Mapping[str, str]) -> Column:
+    """For each claim of a cell a struct of the declared ``fields`` (JSON key to SQL type).
+
+    Text, numbers and dates are typed as the six standard fields are. Any other type takes only
+    JSON of its own kind: a boolean, an array, an object. A missing key or a value that does not
+    fit is null by itself, and of a repeated key the last value holds.
+    """
+    declared = ", ".join(f"`{name}` {'string' if kind in _FROM_TEXT else kind}" for name, kind in fields.items())
+    parsed = F.from_json(_as_list(text), f"array<struct<{declared}>>", JSON_OPTIONS)
+    return F.transform(parsed, lambda claim: F.struct(*(
+        _FROM_TEXT.get(kind, lambda value: value)(claim[name]).alias(name) for name, kind in fields.items())))
+
+
 def contracts_status(text: Column, typed: Column) -> Column:
     """'blank' for null/empty/whitespace text, 'invalid' when it does not parse, else 'ok'."""
     return F.when(is_blank(text), F.lit("blank")).when(typed.isNull(), F.lit("invalid")) \

@@ -9,7 +9,7 @@ list is reused by every feature, so a full scoring run is one scan plus projecti
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +21,8 @@ from ledgerlens.functions import claims as claim_fns
 from ledgerlens.functions import features as feature_fns
 from ledgerlens.functions.dates import parse_local_timestamp
 from ledgerlens.functions.text import is_blank
+from ledgerlens.operators.components import connected_components
+from ledgerlens.session import checkpointed
 
 DEFAULT_AS_OF = dt.date(2024, 2, 14)
 FEATURES = ("tot_claim_cnt_l180", "disb_bank_loan_wo_tbc", "day_sinlastloan")
@@ -124,6 +126,39 @@ def flatten_claims(apps: DataFrame, claims: str = "contracts") -> DataFrame:
                     *[F.col(f"c.{name}") for name in schemas.CLAIM_FIELDS]))
 
 
+def flatten_claims_with(raw: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """The flat claims of raw applications with further ``fields``, declared as JSON key to SQL type
+    (see :func:`ledgerlens.functions.claims.further_fields`). A field may not have the name of one
+    of the eight standard columns. Without further fields this is :func:`flatten_claims`."""
+    if taken := set(fields) & {"id", "position", *schemas.CLAIM_FIELDS}:
+        raise ValueError(f"standard columns cannot be declared again: {sorted(taken)}")
+    if not fields:
+        return flatten_claims(parse_applications(raw))
+    parsed = _stage(raw).select("id", claim_fns.normalize(F.col("_maps")).alias("c"),
+                                claim_fns.further_fields(F.col("contracts_text"), fields).alias("more"))
+    return (parsed.select("id", F.posexplode_outer(F.arrays_zip("c", "more")).alias("position", "claim"))
+            .where(F.col("position").isNotNull())
+            .select("id", F.col("position").cast("int"), *(F.col(f"claim.c.{name}") for name in schemas.CLAIM_FIELDS),
+                    *(F.col("claim.more")[name].alias(name) for name in fields)))
+
+
+def linked_applications(applications: DataFrame, flat_claims: DataFrame) -> DataFrame:
+    """``id, group_id, group_size``: applications that share claims, directly or over others.
+
+    Two applications are linked when both have a claim with the same ``claim_id``. A group has the
+    smallest id among all that links lead to. Null claim ids link nothing, and an application without
+    a shared claim is a group of one. Each application is linked to the smallest one with
+    the same claim, so a claim in many applications never lists their pairs.
+    """
+    held = checkpointed(flat_claims.where("claim_id is not null").select("claim_id", "id").distinct())
+    first = held.groupBy("claim_id").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    links = held.join(first, "claim_id").where("id > first").select(F.col("id").alias("a"), F.col("first").alias("b"))
+    groups = (applications.select("id").distinct().join(connected_components(links).withColumnRenamed("node", "id"), "id", "left")
+              .select("id", F.coalesce("root", "id").alias("group_id")))
+    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, "group_id").select("id", "group_id", "group_size")
+
+
 def number_of_contracts(apps: DataFrame) -> DataFrame:
     return apps.select("id", feature_fns.claim_count("contracts").alias("number_of_contracts"))
 

@@ -51,7 +51,7 @@ def value_counts(values: DataFrame, group: str = "column_name", value: str = "va
                         .withColumn("pid", F.spark_partition_id()))
 
 
-def _rank_intervals(ranged: DataFrame, group: str, value: str) -> DataFrame:
+def rank_intervals(ranged: DataFrame, group: str, value: str) -> DataFrame:
     """(group, value, first_rank, last_rank) over the sorted values of each group, 0-based,
     from :func:`value_counts` output."""
     in_part = Window.partitionBy("pid", group).orderBy(value).rowsBetween(
@@ -77,7 +77,7 @@ def quantiles_from_counts(ranged: DataFrame, probs: Sequence[float] = QUARTILES,
     Returns (group, p, quantile). With ``exact_decimal`` the interpolation is carried out in
     decimal arithmetic (for microsecond timestamps).
     """
-    intervals = _rank_intervals(ranged, group, value)
+    intervals = rank_intervals(ranged, group, value)
     sizes = ranged.groupBy(group).agg(F.sum("cnt").alias("n"))
     p_values = F.array(*[F.lit(str(p)).cast("decimal(10,6)") for p in probs])
     targets = (sizes.select(group, "n", F.explode(p_values).alias("p"))

@@ -167,3 +167,16 @@ def claim_bank_exposure_by_month(spark: SparkSession, data_dir: str) -> DataFram
 
 def feature_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.feature_drift_by_month(scored_applications(spark, data_dir))
+
+
+#: Further fields that some claims carry.
+MORE_CLAIM_FIELDS = {"overdue": "boolean", "rate": "double", "comment": "string", "tags": "array<string>",
+                     "collateral": "struct<kind:string,value:double>"}
+
+
+def flatten_claims_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.flatten_claims_with(_raw(spark, data_dir), MORE_CLAIM_FIELDS)
+
+
+def linked_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.linked_applications(read_table(spark, data_dir, "loan_applications"), _flat(spark, data_dir))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import quality, sales
+from ledgerlens.operators import backlog, baskets, customers, forecast, quality, sales
 from ledgerlens.sources.tables import read_table
 
 
@@ -82,3 +84,29 @@ def repeated_sale_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def shipments_by_city_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.shipments_by_city_month(_t(spark, data_dir, "sales_transactions"),
                                          _t(spark, data_dir, "shipping_details"))
+
+
+def shipping_backlog_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return backlog.shipping_backlog_by_day(_t(spark, data_dir, "sales_transactions"),
+                                           _t(spark, data_dir, "shipping_details"))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.products_bought_together(_t(spark, data_dir, "sales_transactions"),
+                                            _t(spark, data_dir, "products"))
+
+
+def product_demand_forecast(spark: SparkSession, data_dir: str,
+                            cutoff: dt.date = dt.date(2023, 10, 1)) -> DataFrame:
+    return forecast.product_demand_forecast(_t(spark, data_dir, "sales_transactions"),
+                                            _t(spark, data_dir, "products"), cutoff)
+
+
+def customer_retention_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_retention_by_cohort(_t(spark, data_dir, "sales_transactions"))
+
+
+def customer_activity_by_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_activity_by_country_month(
+        _t(spark, data_dir, "sales_transactions"), _t(spark, data_dir, "customers"),
+        _t(spark, data_dir, "country_spellings"))

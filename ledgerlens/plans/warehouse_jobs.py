@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import schemas
-from ledgerlens.operators import keys
+from ledgerlens.operators import customers, keys
 from ledgerlens.session import build_session, scratch_path, unique_name
 from ledgerlens.sources import warehouse as wh
 from ledgerlens.sources.tables import read_sales_tables, read_table
@@ -104,6 +104,15 @@ def sales_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.load_sales_warehouse(spark, read_sales_tables(spark, data_dir), database)
 
 
+def customer_ratings(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Rate all customers and store the ratings in place of the earlier ones."""
+    raw = read_sales_tables(spark, data_dir)
+    database = database or new_warehouse(spark)
+    wh.replace_table(customers.customer_ratings(raw["customers"], raw["sales_transactions"], raw["products"]),
+                     database, "customer_ratings")
+    return spark.table(wh.qualified(database, "customer_ratings"))
+
+
 def surrogate_keys(spark: SparkSession, data_dir: str, existing_max: int = 0) -> DataFrame:
     sales = read_table(spark, data_dir, "sales_transactions")
     return keys.assign_serial_keys(sales, "new_transaction_id", existing_max)

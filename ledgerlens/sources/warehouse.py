@@ -23,7 +23,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.session import checkpointed
+from ledgerlens.session import checkpointed, unique_name
 
 from ledgerlens import schemas
 from ledgerlens.operators import quality
@@ -150,6 +150,16 @@ def insert_by_name(df: DataFrame, database: str, table: str, overwrite: bool = F
     aligned.write.insertInto(target, overwrite=overwrite)
 
 
+def replace_table(df: DataFrame, database: str, table: str) -> None:
+    """Store ``df`` as a table in place of an earlier one. The rows are written under another name
+    first, so ``df`` may read the earlier table, which stays whole if the write fails."""
+    spark = df.sparkSession
+    fresh = unique_name(table)
+    df.write.saveAsTable(qualified(database, fresh))
+    spark.sql(f"DROP TABLE IF EXISTS {qualified(database, table)}")
+    spark.sql(f"ALTER TABLE {qualified(database, fresh)} RENAME TO {qualified(database, table)}")
+
+
 def _bucket_count(spark: SparkSession, database: str, table: str) -> int | None:
     """The table's declared bucket count, or None when it is not bucketed (catalog only)."""
     info = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(database, table)}")

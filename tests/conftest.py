@@ -13,7 +13,8 @@ from pyspark.sql import SparkSession
 
 from ledgerlens.session import RECOMMENDED_CONF
 
-TABLES = ("products", "customers", "sales_transactions", "shipping_details", "loan_applications")
+TABLES = ("products", "customers", "sales_transactions", "shipping_details", "loan_applications",
+          "country_spellings")
 
 
 @pytest.fixture(scope="session")

@@ -1,8 +1,8 @@
 import pytest
 
 from conftest import assert_same_rows, duck_for
-from ledgerlens.operators import quality, sales
-from ledgerlens.plans import sales_reports
+from ledgerlens.operators import backlog, baskets, customers, quality, sales
+from ledgerlens.plans import sales_reports, warehouse_jobs
 
 CASES = [
     (sales_reports.monthly_sales, sales.MONTHLY_SALES_SQL),
@@ -17,6 +17,11 @@ CASES = [
     (sales_reports.foreign_key_orphans, quality.FOREIGN_KEY_ORPHANS_SQL),
     (sales_reports.repeated_sale_rows, quality.REPEATED_SALE_ROWS_SQL),
     (sales_reports.constraint_violations, quality.CONSTRAINT_VIOLATIONS_SQL),
+    (sales_reports.shipping_backlog_by_day, backlog.SHIPPING_BACKLOG_BY_DAY_SQL),
+    (sales_reports.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (sales_reports.customer_retention_by_cohort, customers.CUSTOMER_RETENTION_BY_COHORT_SQL),
+    (sales_reports.customer_activity_by_country_month, customers.CUSTOMER_ACTIVITY_BY_COUNTRY_MONTH_SQL),
+    (warehouse_jobs.customer_ratings, customers.CUSTOMER_RATINGS_SQL),
 ]
 
 
