@@ -41,7 +41,8 @@ def sales_with_products(sales: DataFrame, products: DataFrame) -> DataFrame:
     s = sales.select("transaction_id", "customer_id", "product_id", "purchase_date",
                      "quantity_purchased")
     p = products.select("product_id", "price", "category")
-    return (join_spreading_keys(s, p, "product_id", "inner")
+    hot = hot_keys(sales, "product_id").get("product_id")
+    return (join_spreading_keys(s, p, "product_id", "inner", hot)
             .select("transaction_id", "customer_id", "product_id", "purchase_date",
                     "quantity_purchased", "price", "category",
                     (F.col("price") * F.col("quantity_purchased")).alias("amount")))
@@ -96,7 +97,8 @@ def monthly_sales_by_country(sales: DataFrame, products: DataFrame,
     sold = sales.where(F.col("customer_id").isNotNull()).select(
         "customer_id", "product_id", "quantity_purchased",
         month_start("purchase_date").alias("month_of_transaction"))
-    per_customer = (join_spreading_keys(sold, products.select("product_id", "price"), "product_id", "inner")
+    hot = hot_keys(sales, "product_id").get("product_id")
+    per_customer = (join_spreading_keys(sold, products.select("product_id", "price"), "product_id", "inner", hot)
                     .groupBy("month_of_transaction", "customer_id")
                     .agg(F.count(F.lit(1)).alias("rows"),
                          F.sum(F.col("price") * F.col("quantity_purchased")).alias("amount")))
@@ -151,12 +153,22 @@ ROWS_PER_TASK = 2_000_000
 BROADCAST_KEYS = 100_000
 
 
-def hot_keys(df: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """Non-null values of ``key`` with more than ``rows_per_task`` rows in ``df``, and in
-    ``_parts`` the number of tasks their rows need."""
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return (counts.where(F.col("_n") > rows_per_task)
-            .select(key, F.ceil(F.col("_n") / rows_per_task).alias("_parts")))
+def hot_keys(df: DataFrame, *keys: str, rows_per_task: int = ROWS_PER_TASK) -> dict[str, DataFrame]:
+    """For each of the columns ``keys`` that has any: its non-null values with more than
+    ``rows_per_task`` rows in ``df``, and in ``_parts`` the number of tasks their rows need.
+
+    All columns are counted in one pass. A table with fewer rows than that, which stored tables tell
+    from their metadata, is not read at all.
+    """
+    if df.count() <= rows_per_task:
+        return {}
+    values = F.explode(F.array(*(F.struct(F.lit(i).alias("column"), F.col(key).cast("bigint").alias("key"))
+                                 for i, key in enumerate(keys)))).alias("v")
+    hot = checkpointed(df.select(values).select("v.*").where("key is not null").groupBy("column", "key")
+                       .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > rows_per_task)
+                       .select("column", "key", F.ceil(F.col("n") / rows_per_task).alias("_parts")))
+    found = {row["column"] for row in hot.select("column").distinct().collect()}
+    return {keys[i]: hot.where(F.col("column") == i).select(F.col("key").alias(keys[i]), "_parts") for i in found}
 
 
 def row_salt(df: DataFrame) -> Column:
@@ -166,20 +178,18 @@ def row_salt(df: DataFrame) -> Column:
 
 
 def join_spreading_keys(left: DataFrame, right: DataFrame, key: str, how: str = "left",
-                        rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+                        hot: DataFrame | None = None) -> DataFrame:
     """``left`` joined to ``right`` on ``key``, without gathering a hot key in one task.
 
-    Both sides join on (key, salt). Left rows of a hot key get a salt below the number of tasks
-    they need, and the right rows of that key are repeated for each salt; other keys have salt
-    0. Left rows without a key match nothing and are dealt by their row hash. ``how`` is
-    'inner' or 'left'.
+    ``hot`` lists the keys with very many rows, as :func:`hot_keys` gives them. Both sides join on
+    (key, salt). Left rows of a hot key get a salt below the number of tasks they need, and the right
+    rows of that key are repeated for each salt; other keys have salt 0. Left rows without a key match
+    nothing and are dealt by their row hash. ``how`` is 'inner' or 'left'.
     """
     if how == "inner":
         left = left.where(F.col(key).isNotNull())
-    hot = checkpointed(hot_keys(left, key, rows_per_task))
-    n_hot = hot.count()
-    if n_hot:
-        hot = F.broadcast(hot) if n_hot <= BROADCAST_KEYS else hot
+    if hot is not None:
+        hot = F.broadcast(hot) if hot.count() <= BROADCAST_KEYS else hot
         salt = F.pmod(row_salt(left), F.coalesce("_parts", F.lit(1)))
         salted = left.join(hot, key, "left").withColumn("_salt", F.when(
             F.col(key).isNull(), row_salt(left)).otherwise(salt)).drop("_parts")
@@ -205,8 +215,9 @@ def sales_star_join(sales: DataFrame, products: DataFrame, customers: DataFrame,
         "customer_id", F.col("country").alias("customer_country"))
     prod = products.select("product_id", "price")
     joined = s.join(ship, "transaction_id", "left")
-    joined = join_spreading_keys(joined, prod, "product_id")
-    joined = join_spreading_keys(joined, cust, "customer_id")
+    hot = hot_keys(sales, "product_id", "customer_id")  # before any join, which would run again for it
+    joined = join_spreading_keys(joined, prod, "product_id", hot=hot.get("product_id"))
+    joined = join_spreading_keys(joined, cust, "customer_id", hot=hot.get("customer_id"))
     return joined.select("transaction_id", "purchase_date", "quantity_purchased", "product_id",
                          "customer_id", "price", "customer_country", "shipping_date", "city",
                          "shipping_country")

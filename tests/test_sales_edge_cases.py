@@ -104,14 +104,27 @@ def test_star_join_spreads_hot_and_null_keys(spark):
         .otherwise(F.col("id") % 200).alias("product_id"))
     products = spark.range(0, 150).select(F.col("id").alias("product_id"),
                                           (F.col("id") * 2).alias("price"))
-    assert [tuple(r) for r in hot_keys(sales_df, "product_id", 100).collect()] == [(17, 11)]
+    hot = hot_keys(sales_df, "product_id", "customer_id", rows_per_task=100)
+    assert {key: [tuple(r) for r in found.collect()] for key, found in hot.items()} == {"product_id": [(17, 11)]}
     cols = ["transaction_id", "customer_id", "product_id", "price"]
     for how in ("left", "inner"):
         want = sales_df.join(products, "product_id", how)
-        for rows_per_task in (100, 10_000):
-            got = join_spreading_keys(sales_df, products, "product_id", how, rows_per_task)
+        for spread in (hot["product_id"], None):
+            got = join_spreading_keys(sales_df, products, "product_id", how, spread)
             assert sorted(map(tuple, got.select(cols).collect()), key=repr) == \
                 sorted(map(tuple, want.select(cols).collect()), key=repr)
     # A task that runs again may see its rows in another order; their salts stay the same.
     salts = lambda df: sorted(map(tuple, df.select("transaction_id", row_salt(df)).collect()))
     assert salts(sales_df) == salts(sales_df.orderBy(F.desc("transaction_id")).repartition(3))
+
+
+def test_star_join_looks_for_hot_keys_before_joining(spark, small_dir, monkeypatch):
+    from ledgerlens.plans import sales_reports
+    searched, search = [], sales.hot_keys
+    monkeypatch.setattr(sales, "hot_keys", lambda df, *keys: searched.append(df) or search(df, *keys, rows_per_task=50))
+    joined = sales_reports.sales_star_join(spark, small_dir)
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    assert len(searched) == 1 and "Join" not in plan(searched[0])
+    assert plan(joined).count("shipping_details") <= 1
+    monkeypatch.undo()
+    assert sorted(map(repr, joined.collect())) == sorted(map(repr, sales_reports.sales_star_join(spark, small_dir).collect()))
