@@ -1,12 +1,18 @@
-"""Removing runs of lines that an earlier document, or an earlier place, already has.
+"""Removing runs of lines that an earlier document, or an earlier place, already has, by winnowing.
 
-A run of lines counts when it has ``RUN_LINES`` lines or ``RUN_WORDS`` words. Every longer run that
-counts is covered by runs of ``RUN_LINES`` lines, so those, and the shorter runs with enough words,
-are all that need comparing. Each is joined by its hash to the first place that has it, and is
-deleted everywhere else. No run is left out, so what is found does not depend on the surroundings.
+A run of lines counts when it has ``RUN_LINES`` lines or ``RUN_WORDS`` words; longer repeats consist of
+such runs.
+
+1. Fingerprints are chosen by what a run holds alone: a line or a pair of neighbours with enough
+   words, and else the smaller hash of the two pairs in a window of three lines. So every run that
+   counts holds a fingerprint, and holds the same one wherever it stands.
+2. The places of each fingerprint are joined. Most stand in one place only and go no further.
+3. Around the others the match is extended both ways: each run that holds the fingerprint is
+   compared with the first place that has the same run, and is deleted everywhere else. Neighbouring
+   runs add up to the whole repeat.
 
 Everything is DataFrame code: a document's lines are an array of hashes in its own row, and only
-hashes of runs are shuffled.
+hashes of lines and runs are shuffled.
 """
 
 from __future__ import annotations
@@ -30,8 +36,27 @@ def _lined(docs: DataFrame) -> DataFrame:
                        F.filter(lines, lambda x: x["words"] > 0).alias("lines"))
 
 
+def _fingerprints(lined: DataFrame) -> DataFrame:
+    """``_key, place, hash``: the fingerprints of each document, by their first line."""
+    pair = lambda i: F.xxhash64(F.get("lines", i)["hash"], F.get("lines", i + 1)["hash"])
+    exists = lambda i: (i >= 0) & (i + 1 < F.size("lines"))
+    lone = F.transform("lines", lambda x, i: F.when(x["words"] >= RUN_WORDS, F.struct(i.alias("place"), x["hash"].alias("hash"))))
+    smallest = lambda i: (exists(i - 1) & (pair(i) <= pair(i - 1))) | (exists(i + 1) & (pair(i) <= pair(i + 1)))
+    words = lambda x, i: x["words"] + F.get("lines", i + 1)["words"]
+    pairs = F.transform("lines", lambda x, i: F.when(
+        exists(i) & ((words(x, i) >= RUN_WORDS) | smallest(i)), F.struct(i.alias("place"), pair(i).alias("hash"))))
+    return (lined.select(F.col("order._key").alias("_key"), F.explode_outer(F.concat(lone, pairs)).alias("print"))
+            .where("print is not null").select("_key", "print.*"))
+
+
 def _runs(lined: DataFrame) -> DataFrame:
-    """``order, hash, at, until`` (first and last line) of every run to compare."""
+    """``order, hash, at, until`` (first and last line) of every run that holds a shared fingerprint."""
+    prints = _fingerprints(lined)
+    place = F.struct("_key", "place")
+    shared = prints.groupBy("hash").agg(F.min(place).alias("one"), F.max(place).alias("other")).where("one < other")
+    near = (prints.join(shared, "hash", "left_semi").groupBy("_key")
+            .agg(F.collect_set("place").alias("places")))
+
     def run(i: Column, length: int) -> Column:
         lines = [F.get("lines", i + k) for k in range(length)]
         counts = lines[-1].isNotNull()
@@ -40,8 +65,10 @@ def _runs(lined: DataFrame) -> DataFrame:
         return F.when(counts, F.struct(F.xxhash64(*(x["hash"] for x in lines)).alias("hash"),
                                        lines[0]["at"].alias("at"), lines[-1]["at"].alias("until")))
 
-    runs = F.flatten(F.transform("lines", lambda _, i: F.array(*(run(i, n + 1) for n in range(RUN_LINES)))))
-    return lined.select("order", F.explode_outer(runs).alias("run")).where("run is not null").select("order", "run.*")
+    starts = F.array_distinct(F.flatten(F.transform("places", lambda i: F.sequence(F.greatest(i - RUN_LINES + 1, F.lit(0)), i))))
+    runs = F.flatten(F.transform(starts, lambda i: F.array(*(run(i, n + 1) for n in range(RUN_LINES)))))
+    return (lined.withColumn("_key", F.col("order._key")).join(near, "_key")
+            .select("order", F.explode_outer(runs).alias("run")).where("run is not null").select("order", "run.*"))
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
