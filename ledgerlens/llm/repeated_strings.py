@@ -5,8 +5,9 @@ the whole corpus would fit no machine, so equal strings are first brought togeth
 
 1. The smallest hash of the ``GRAM`` byte strings inside a window of ``least`` bytes is the window's
    *anchor*. Equal windows have equal anchors. Anchors that only one document has are dropped.
+   Documents are read in groups of ``GROUP_BYTES``, and each bucket answers a group in one row.
 2. Neighbouring windows with one anchor form a piece of text. All pieces of an anchor meet in one
-   bucket. Of equal pieces in a batch only one of the earliest document goes there: those of later
+   bucket. Of equal pieces in a group only one of the earliest document goes there: those of later
    documents are repeats already, which keeps a very common passage from filling a bucket. Further
    copies in the earliest document send only their places, and share what is found for the piece.
 3. A bucket builds a suffix array of its pieces with the common prefix of neighbours. A stack scan
@@ -31,6 +32,8 @@ from ledgerlens.llm.text_arrays import mix, pieces, rolling_hashes
 GRAM = 16
 #: Text bytes whose anchors, and whose shared pieces, meet in one bucket.
 ANCHOR_BUCKET, PIECE_BUCKET = 16 << 20, 6 << 20
+#: Text bytes of a group of documents that is read at once.
+GROUP_BYTES = 8 << 20
 #: Anchors are compared by this many bytes. Two that agree by chance cost work, not correctness.
 ANCHOR_BYTES = 6
 _LAST = np.iinfo(np.int64).max
@@ -106,49 +109,57 @@ def _emit_anchors(least: int, buckets: int):
     return run
 
 
-def _shared_anchors(table: pa.Table) -> pa.Table:
-    """The anchors of a bucket that several documents have, listed for each document."""
-    anchors = _wide(b"".join(table.column("anchors").to_pylist()))
-    keys = np.frombuffer(b"".join(table.column("keys").to_pylist()), np.int64)
-    order = np.argsort(anchors, kind="stable")
-    anchors, keys = anchors[order], keys[order]
-    heads = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
-    several = np.minimum.reduceat(keys, heads) != np.maximum.reduceat(keys, heads)
-    shared = np.repeat(several, np.diff(np.append(heads, len(keys))))
-    anchors, keys = anchors[shared], keys[shared]
-    names, which = np.unique(keys, return_inverse=True)
-    rows = list(_packed(which, len(names), _narrow(anchors)))
-    return pa.table({"key": pa.array(names, pa.int64()), "anchors": pa.array([r[1] for r in rows], pa.binary())})
+def _shared_anchors(groups: int):
+    def run(table: pa.Table) -> pa.Table:
+        """The anchors of a bucket that several documents have, listed for each group of documents."""
+        anchors = _wide(b"".join(table.column("anchors").to_pylist()))
+        keys = np.frombuffer(b"".join(table.column("keys").to_pylist()), np.int64)
+        order = np.argsort(anchors, kind="stable")
+        anchors, keys = anchors[order], keys[order]
+        heads = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
+        several = np.minimum.reduceat(keys, heads) != np.maximum.reduceat(keys, heads)
+        shared = np.repeat(several, np.diff(np.append(heads, len(keys))))
+        anchors, keys = anchors[shared], keys[shared]
+        rows = list(_packed(keys % groups, groups, keys, _narrow(anchors)))
+        return pa.table([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(
+            (pa.int64(), pa.binary(), pa.binary()))], ["doc_group", "keys", "anchors"])
+    return run
 
 
-PIECE_COLUMNS = {"data": np.uint8, "sizes": np.uint8, "docs": np.int64, "keys": np.int64, "starts": np.int32}
+PIECE_COLUMNS = {"data": np.uint8, "sizes": np.int32, "docs": np.int64, "keys": np.int64, "starts": np.int32}
 #: Further places of a piece: its number in the row, and where the copy lies.
 COPY_COLUMNS = {"copy_pieces": np.int32, "copy_keys": np.int64, "copy_starts": np.int32}
-DONE_COLUMNS = {"done_keys": np.int64, "done_starts": np.int32, "done_sizes": np.uint8}
+DONE_COLUMNS = {"done_keys": np.int64, "done_starts": np.int32, "done_sizes": np.int32}
 COLUMNS = {**PIECE_COLUMNS, **COPY_COLUMNS, **DONE_COLUMNS}
 
 
+def _owned(anchors: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """One name for an anchor and the document that has it."""
+    return anchors ^ mix(keys.astype(np.uint64))
+
+
 def _emit_pieces(least: int, buckets: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            docs, keys = (batch.column(c).to_numpy() for c in ("doc", "key"))
-            shared = batch.column("anchors").to_pylist()
-            parts: list[tuple] = []
-            for first, end, data, offsets in pieces(batch.column("text")):
-                anchors, owner, at, last = anchor_runs(data, offsets, least)
-                own = [_wide(b"".join(x)) for x in shared[first:end]]
-                number = np.repeat(np.arange(end - first, dtype=np.uint64), [len(x) for x in own])
-                known = np.isin(anchors ^ mix(owner.astype(np.uint64)), np.concatenate(own) ^ mix(number))
-                anchors, owner, at, size = anchors[known], owner[known], at[known], (last - at)[known] + least
-                before = np.cumsum(size) - size
-                text = data[np.repeat(at - before, size) + np.arange(size.sum())]
-                parts.append((anchors, docs[first + owner], keys[first + owner], at - offsets[owner], size, text))
-            anchors, doc, key, start, size, text = map(np.concatenate, zip(*parts)) if parts else [np.zeros(0, np.int64)] * 6
-            yield _piece_rows(anchors.astype(np.uint64), doc, key, start, size, text.astype(np.uint8), buckets)
+    def run(docs: pa.Table, shared: pa.Table) -> pa.Table:
+        known = np.sort(_owned(_wide(b"".join(shared.column("anchors").to_pylist())),
+                               np.frombuffer(b"".join(shared.column("keys").to_pylist()), np.int64)))
+        doc = docs.column("doc_id").cast(pa.int64()).fill_null(int(_LAST)).to_numpy()
+        keys = docs.column("key").to_numpy()
+        parts: list[tuple] = []
+        for first, _, data, offsets in pieces(docs.column("text")) if len(known) else ():
+            anchors, owner, at, last = anchor_runs(data, offsets, least)
+            names = _owned(anchors, keys[first + owner])
+            found = known[np.minimum(np.searchsorted(known, names), len(known) - 1)] == names
+            anchors, owner, at, size = anchors[found], owner[found], at[found], (last - at)[found] + least
+            before = np.cumsum(size) - size
+            text = data[np.repeat(at - before, size) + np.arange(size.sum())]
+            parts.append((anchors, doc[first + owner], keys[first + owner], at - offsets[owner], size, text))
+        return pa.Table.from_batches([_piece_rows(parts, buckets)])
     return run
 
 
-def _piece_rows(anchors, doc, key, start, size, text, buckets: int) -> pa.RecordBatch:
+def _piece_rows(parts: list[tuple], buckets: int) -> pa.RecordBatch:
+    nothing = tuple(np.zeros(0, kind) for kind in (np.uint64, *[np.int64] * 4, np.uint8))
+    anchors, doc, key, start, size, text = map(np.concatenate, zip(nothing, *parts))
     begins = np.cumsum(size) - size
     names = np.array([hash(text[a:b].tobytes()) for a, b in zip(begins, begins + size)], np.int64)
     # Of equal pieces the earliest document's first stands for all; later documents' are repeats.
@@ -158,7 +169,7 @@ def _piece_rows(anchors, doc, key, start, size, text, buckets: int) -> pa.Record
     later = doc[order] > doc[head]
     done, kept, copies = order[later], order[first], order[~later & ~first]
     bucket = (anchors % np.uint64(buckets)).astype(np.int64)
-    start, short = start.astype(np.int32), size.astype(np.uint8)
+    start, short = start.astype(np.int32), size.astype(np.int32)
     rows: dict[int, dict] = {}
     for b, *values in _packed(bucket[done], buckets, key[done], start[done], short[done]):
         rows.setdefault(b, {}).update(zip(DONE_COLUMNS, values))
@@ -247,11 +258,11 @@ def _joined_spans(piece: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tu
     return piece[new], starts[new], ends[np.append(new[1:], True)[:len(new)]]
 
 
-def _bucket_repeats(least: int):
+def _bucket_repeats(least: int, groups: int):
     def run(table: pa.Table) -> pa.Table:
         rows = {c: table.column(c).to_pylist() for c in COLUMNS}
-        pieces_before = np.cumsum([0, *map(len, rows["sizes"])])[:-1]
-        rows["data"] = [pa.decompress(data, int(np.frombuffer(sizes, np.uint8).sum(dtype=np.int64)), "zstd", asbytes=True)
+        pieces_before = np.cumsum([0, *(len(x) // 4 for x in rows["sizes"])])[:-1]
+        rows["data"] = [pa.decompress(data, int(np.frombuffer(sizes, np.int32).sum(dtype=np.int64)), "zstd", asbytes=True)
                         for data, sizes in zip(rows["data"], rows["sizes"]) if sizes]
         column = {c: np.frombuffer(b"".join(rows[c]), t) for c, t in COLUMNS.items()}
         sizes = column["sizes"].astype(np.int64)
@@ -276,28 +287,31 @@ def _bucket_repeats(least: int):
             np.concatenate([column["done_starts"], np.repeat(start, counts) + shift]),
             np.concatenate([column["done_starts"] + column["done_sizes"].astype(np.int64),
                             np.repeat(end, counts) + shift])], 1).astype(np.int32)
-        names, which = np.unique(keys, return_inverse=True)
-        rows = list(_packed(which, len(names), spans))
-        return pa.table({"key": pa.array(names, pa.int64()), "spans": pa.array([r[1] for r in rows], pa.binary())})
+        rows = list(_packed(keys % groups, groups, keys, spans))
+        return pa.table([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(
+            (pa.int64(), pa.binary(), pa.binary()))], ["doc_group", "keys", "spans"])
     return run
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        out: list[tuple] = []
-        for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
-            data = np.frombuffer((text or "").encode(), np.uint8)
-            edges = np.zeros(len(data) + 1, np.int64)
-            starts, ends = np.frombuffer(b"".join(spans or []), np.int32).reshape(-1, 2).T
-            np.add.at(edges, starts, 1)
-            np.add.at(edges, ends, -1)
-            removed = np.cumsum(edges[:-1]) > 0
-            runs = int(removed[:1].sum() + (removed[1:] & ~removed[:-1]).sum())
-            out.append((len(data), int(removed.sum()), runs, data[~removed].tobytes()))
-        columns = list(zip(*out)) or [[]] * 4
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), *(pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 3 + [pa.binary()]))],
-            ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+def _cut(docs: pa.Table, repeats: pa.Table) -> pa.Table:
+    """What is left of each document of a group without its spans."""
+    keys = np.frombuffer(b"".join(repeats.column("keys").to_pylist()), np.int64)
+    spans = np.frombuffer(b"".join(repeats.column("spans").to_pylist()), np.int32).reshape(-1, 2)
+    order = np.argsort(keys, kind="stable")
+    keys, spans = keys[order], spans[order]
+    own = docs.column("key").to_numpy()
+    out: list[tuple] = []
+    for text, first, end in zip(docs.column("text"), np.searchsorted(keys, own), np.searchsorted(keys, own, "right")):
+        data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
+        edges = np.zeros(len(data) + 1, np.int32)
+        np.add.at(edges, spans[first:end, 0], 1)
+        np.add.at(edges, spans[first:end, 1], -1)
+        removed = np.cumsum(edges[:-1]) > 0
+        runs = int(removed[:1].sum() + (removed[1:] & ~removed[:-1]).sum())
+        out.append((len(data), int(removed.sum()), runs, data[~removed].tobytes()))
+    columns = list(zip(*out)) or [[]] * 4
+    return pa.table([docs.column("doc_id"), *(pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 3 + [pa.binary()]))],
+                    ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
 def without_repeated_strings(docs: DataFrame, least: int = 50) -> DataFrame:
@@ -309,19 +323,18 @@ def without_repeated_strings(docs: DataFrame, least: int = 50) -> DataFrame:
     inside a character) for every row. A null text is empty; rows without a doc_id come last and,
     like rows that share a doc_id, keep what they have in common.
     """
-    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    anchor_buckets = math.ceil(size / ANCHOR_BUCKET) + 1
-    piece_buckets = math.ceil(size / PIECE_BUCKET) + 1
+    anchor_buckets, piece_buckets, groups = (
+        math.ceil(size / limit) + 1 for limit in (ANCHOR_BUCKET, PIECE_BUCKET, GROUP_BYTES))
+    docs = (docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
+            .withColumn("group", F.pmod("key", F.lit(groups))))
     shared = (docs.select("key", "text")
               .mapInArrow(_emit_anchors(least, anchor_buckets), "bucket bigint, anchors binary, keys binary")
-              .groupBy("bucket").applyInArrow(_shared_anchors, "key bigint, anchors binary")
-              .groupBy("key").agg(F.collect_list("anchors").alias("anchors")))
+              .groupBy("bucket").applyInArrow(_shared_anchors(groups), "doc_group bigint, keys binary, anchors binary"))
     schema = ", ".join(["bucket bigint", *(f"{c} binary" for c in COLUMNS)])
-    spans = (docs.join(shared, "key")
-             .select("text", "key", F.coalesce("doc_id", F.lit(int(_LAST))).cast("bigint").alias("doc"), "anchors")
-             .mapInArrow(_emit_pieces(least, piece_buckets), schema)
-             .groupBy("bucket").applyInArrow(_bucket_repeats(least), "key bigint, spans binary")
-             .groupBy("key").agg(F.collect_list("spans").alias("spans")))
-    return docs.join(spans, "key", "left").mapInArrow(_cut, StructType([docs.schema["doc_id"], *StructType.fromDDL(
-        "n_bytes bigint, n_removed bigint, n_spans bigint, kept binary").fields]))
+    # Both steps read the same columns of the documents, so their texts are shuffled once.
+    repeats = (docs.groupBy("group").cogroup(shared.groupBy("doc_group"))
+               .applyInArrow(_emit_pieces(least, piece_buckets), schema)
+               .groupBy("bucket").applyInArrow(_bucket_repeats(least, groups), "doc_group bigint, keys binary, spans binary"))
+    return docs.groupBy("group").cogroup(repeats.groupBy("doc_group")).applyInArrow(_cut, StructType(
+        [docs.schema["doc_id"], *StructType.fromDDL("n_bytes bigint, n_removed bigint, n_spans bigint, kept binary").fields]))

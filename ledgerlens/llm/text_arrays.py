@@ -70,7 +70,15 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
 
 
 def rolling_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """The hash of every string of ``length`` bytes, by its first byte."""
+    """The hash of every string of ``length`` bytes, by its first byte. Long data is read in slices,
+    so no working array is as long as the data."""
+    count = len(data) + 1 - length
+    if count > PIECE_BYTES:
+        hashes = np.empty(count, np.uint64)
+        for start in range(0, count, PIECE_BYTES):
+            end = min(start + PIECE_BYTES, count)
+            hashes[start:end] = rolling_hashes(data[start:end + length - 1], length)
+        return hashes
     up, down = _power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUE[data] * up[:len(data)], out=sums[1:])

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import (components, line_runs, mixing, near_duplicates, packing, quality_classifier,
+from ledgerlens.llm import (line_runs, mixing, near_duplicates, packing, quality_classifier,
                             quality_rules, repeated_strings, secrets, url_rules, vector_search)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -49,12 +49,6 @@ def nothing(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_components_of_a_long_chain(spark):
-    links = spark.createDataFrame([(i, i + 1) for i in range(30)] + [(50, 50), (70, 60), (60, 70)], "a long, b long")
-    assert dict(map(tuple, components.connected_components(links).collect())) == {
-        **dict.fromkeys(range(31), 0), 60: 60, 70: 60}
-
-
 def brute_groups(texts):
     """The shingle set of each id, and the smallest id that similar texts lead to."""
     def shingles(text):
@@ -177,6 +171,34 @@ def test_repeated_passages_of_one_or_two_lines(spark):
         (0, texts[0], 0), (1, "d\ne", 1), (2, "", 1), (3, " \nf", 2), (4, texts[4], 0)]
 
 
+def without_earlier_runs(texts):
+    """What brute force leaves of texts in order, by comparing every run that counts."""
+    seen, left = set(), []
+    for text in texts:
+        lines = text.split("\n")
+        real = [i for i, line in enumerate(lines) if WORD.search(line)]
+        gone = set()
+        for i in range(len(real)):
+            for length in (1, 2, 3):
+                run = real[i:i + length]
+                if len(run) == length and (length == 3 or sum(len(WORD.findall(lines[j])) for j in run) >= 50):
+                    key = tuple(lines[j] for j in run)
+                    gone |= set(run) if key in seen else set()
+                    seen.add(key)
+        left.append(("\n".join(line for i, line in enumerate(lines) if i not in gone), len(gone)))
+    return left
+
+
+def test_repeated_lines_equal_brute_force(spark):
+    r = random.Random(12)
+    known = [prose(r, n) for n in (1, 1, 1, 2, 3, 20, 26, 30, 50, 70)] + ["", " "]
+    texts = ["\n".join(r.choice(known[:r.choice([4, 12])]) if r.random() < .8 else prose(r, 3) for _ in range(r.randint(1, 14)))
+             for _ in range(300)]
+    texts += ["\n".join(known * 2000)]
+    got = line_runs.without_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4))
+    assert sorted(map(tuple, got.collect())) == [(i, *left) for i, left in enumerate(without_earlier_runs(texts))]
+
+
 def test_a_run_comes_earlier_in_two_parts(spark):
     for letter in "defghijk":  # document 0 has a part of what document 2 repeats from document 1
         tail = f"b\nc\n{letter}"
