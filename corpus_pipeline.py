@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, data_dir)`` and returns the documents it keeps, with the columns of
-``documents``; the last returns packed pieces. Stages are meant to be written and read again between
+``documents``; the last returns packed pieces. A null text counts as empty, repeated rows are kept until
+near duplicates go, an empty table gives an empty result, and further columns of any name stay as they are. Stages are meant to be written and read again between
 each other, as :func:`run` does.
 """
 
@@ -25,16 +26,29 @@ def _with_text(docs: DataFrame, text: Column) -> DataFrame:
         if "n_chars" in docs.columns else docs
 
 
+def _packed(docs: DataFrame, *needed: str) -> DataFrame:
+    """``docs`` with all but the ``needed`` columns in one, so that no name can clash with a stage's own."""
+    others = [F.col(f"`{name}`") for name in docs.columns if name not in needed]
+    return docs.select(*needed, F.struct(F.lit(True), *others).alias("_others"))
+
+
+def _unpacked(kept: DataFrame, like: DataFrame) -> DataFrame:
+    """The columns of ``like`` again, in their order."""
+    own = [name for name in like.columns if name not in kept.schema["_others"].dataType.names]
+    return kept.select(*(F.col(name) if name in own else F.col("_others")[name].alias(name) for name in like.columns))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops the documents that the quality classifier rejects."""
     model = quality_classifier.train(docs, training_labels(spark, data_dir))
-    return quality_classifier.score_quality(docs, model).where("quality_score >= 0.5").select(*docs.columns)
+    scored = quality_classifier.score_quality(_packed(docs, "doc_id", "text"), model)
+    return _unpacked(scored.where("quality_score >= 0.5"), docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Deletes runs of lines that come earlier in the corpus, and documents that were nothing else."""
-    cut = line_runs.without_repeated_lines(docs).where("n_deleted = 0 or text rlike '[^\\\\x20\\\\x09-\\\\x0D]'")
-    return _with_text(cut, F.col("text")).select(*docs.columns)
+    cut = line_runs.without_repeated_lines(_packed(docs, "doc_id", "text")).where("n_deleted = 0 or text rlike '[^\\\\x20\\\\x09-\\\\x0D]'")
+    return _with_text(_unpacked(cut, docs), F.col("text"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,7 +58,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeats or drops documents so that each source has its share of the words."""
-    return mixing.take_copies(mixing.source_mix(docs, MIX_WEIGHTS, MIX_SHARE, MIX_CAP)).select(*docs.columns)
+    mix = mixing.source_mix(_packed(docs, "doc_id", "text", "source"), MIX_WEIGHTS, MIX_SHARE, MIX_CAP)
+    return _unpacked(mixing.take_copies(mix), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
