@@ -79,6 +79,26 @@ def customer_ratings(customers: DataFrame, sales: DataFrame, products: DataFrame
         "last_purchase", "total_sales_amount", "rating")
 
 
+def customer_city_history(sales: DataFrame, shipments: DataFrame) -> DataFrame:
+    """``customer_id, city, valid_from, valid_to``: the city each customer had goods sent to, over time.
+
+    A period lasts from its first shipment to the day before the next city's, and the latest has no end.
+    Cities are trimmed and upper-cased. Of several on one day, the one of the largest transaction holds.
+    Shipments without a day, a city or a customer are ignored. Shipments are reduced to one city for each
+    customer and day before they are put in order, so a calendar bounds what one customer holds.
+    """
+    city = F.upper(F.trim("city"))
+    sent = (shipments.where("shipping_date is not null").where(city != "")
+            .groupBy("transaction_id", "shipping_date").agg(F.max(city).alias("city")))
+    buyers = sales.where("customer_id is not null").select("transaction_id", "customer_id").distinct()
+    daily = (sent.join(buyers, "transaction_id").groupBy("customer_id", "shipping_date")
+             .agg(F.max(F.struct("transaction_id", "city"))["city"].alias("city")))
+    by_day = Window.partitionBy("customer_id").orderBy("shipping_date")
+    moves = daily.withColumn("earlier", F.lag("city").over(by_day)).where("earlier is null or earlier <> city")
+    return moves.select("customer_id", "city", F.col("shipping_date").alias("valid_from"),
+                        F.date_sub(F.lead("shipping_date").over(by_day), 1).alias("valid_to"))
+
+
 CUSTOMER_RETENTION_BY_COHORT_SQL = """
 WITH months AS (
     SELECT DISTINCT customer_id, date_trunc('month', purchase_date) AS month FROM sales_transactions
@@ -116,3 +136,18 @@ SELECT *, CASE WHEN total_sales_amount IS NOT NULL THEN CAST(1 + 5 * (
            rank() OVER (ORDER BY total_sales_amount NULLS LAST) - 1) // (SELECT count(total_sales_amount) FROM history) AS INT) END AS rating
 FROM history
 """
+
+CUSTOMER_CITY_HISTORY_SQL = """
+WITH daily AS (
+    SELECT customer_id, shipping_date, upper(trim(city, ' ')) AS city
+    FROM shipping_details JOIN sales_transactions USING (transaction_id)
+    WHERE customer_id IS NOT NULL AND shipping_date IS NOT NULL AND trim(city, ' ') <> ''
+    QUALIFY row_number() OVER (PARTITION BY customer_id, shipping_date
+                               ORDER BY transaction_id DESC, upper(trim(city, ' ')) DESC) = 1),
+moves AS (
+    SELECT * FROM daily
+    QUALIFY city IS DISTINCT FROM lag(city) OVER (PARTITION BY customer_id ORDER BY shipping_date))
+SELECT customer_id, city, shipping_date AS valid_from,
+       CAST(lead(shipping_date) OVER (PARTITION BY customer_id ORDER BY shipping_date) - 1 AS DATE) AS valid_to
+FROM moves
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import features as feature_fns
 from ledgerlens.operators import applications as ops
-from ledgerlens.operators import quality
+from ledgerlens.operators import loan_share, quality
 from ledgerlens.session import checkpointed, scratch_path
 from ledgerlens.sources.tables import read_applications_raw, read_table
 
@@ -180,3 +180,7 @@ def flatten_claims_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linked_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.linked_applications(read_table(spark, data_dir, "loan_applications"), _flat(spark, data_dir))
+
+
+def loan_share_by_claim_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loan_share.loan_share_by_claim_age(_apps(spark, data_dir))

@@ -113,6 +113,15 @@ def customer_ratings(spark: SparkSession, data_dir: str, database: str | None =
     return spark.table(wh.qualified(database, "customer_ratings"))
 
 
+def customer_city_history(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Work out where customers had goods sent to over time, and store that in place of the earlier history."""
+    database = database or new_warehouse(spark)
+    wh.replace_table(customers.customer_city_history(read_table(spark, data_dir, "sales_transactions"),
+                                                     read_table(spark, data_dir, "shipping_details")),
+                     database, "customer_city_history")
+    return spark.table(wh.qualified(database, "customer_city_history"))
+
+
 def surrogate_keys(spark: SparkSession, data_dir: str, existing_max: int = 0) -> DataFrame:
     sales = read_table(spark, data_dir, "sales_transactions")
     return keys.assign_serial_keys(sales, "new_transaction_id", existing_max)
