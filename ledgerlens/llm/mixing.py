@@ -2,7 +2,7 @@
 
 Every document gets a rate, the expected number of its copies in the mix. Among all rates that
 meet each source's token target, entropy balancing picks those closest to "every document once"
-in relative entropy. They have the form ``min(cap, exp(multiplier * tilt))``: one multiplier for
+in relative entropy, in which a document weighs its tokens divided by its tilt. They have the form ``min(cap, exp(multiplier * tilt))``: one multiplier for
 each source, and a tilt that grows slowly with a document's length. The multipliers solve a convex
 dual problem, which Newton's method does in a few steps.
 
@@ -103,6 +103,11 @@ def balanced_rates(classes: DataFrame, targets: DataFrame, cap: float) -> DataFr
             .select("source", "c.class", F.least(F.lit(cap), F.exp(F.col("at") * F.col("c.tilt"))).alias("rate")))
 
 
+def word_count(text: str) -> Column:
+    """The number of words of a text column; 0 for null."""
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
+
+
 def source_mix(docs: DataFrame, weights: list[float], share: float, cap: float = 2.0) -> DataFrame:
     """The rows of ``docs`` with ``size``, ``source_size``, ``target`` and ``copies``.
 
@@ -112,10 +117,15 @@ def source_mix(docs: DataFrame, weights: list[float], share: float, cap: float =
     rows count each. The same rows give the same result in any order. ``docs`` needs ``doc_id``,
     ``text`` and ``source``; its columns named like an added one are replaced.
     """
-    cap = float(cap)
     docs = docs.drop("size", "source_size", "target", "copies")
-    sized = (docs.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint"))
-             .withColumn("_class", F.floor(F.log2(F.greatest("size", F.lit(1))) * CLASSES_PER_OCTAVE).cast("int"))
+    return mix_sized(docs.withColumn("size", word_count("text")), weights, share, cap)
+
+
+def mix_sized(docs: DataFrame, weights: list[float], share: float, cap: float = 2.0) -> DataFrame:
+    """:func:`source_mix` for ``docs(doc_id, source, size)`` whose sizes are known. The rows are read
+    three times, so sizes that take long to count should be stored before."""
+    cap = float(cap)
+    sized = (docs.withColumn("_class", F.floor(F.log2(F.greatest("size", F.lit(1))) * CLASSES_PER_OCTAVE).cast("int"))
              .withColumn("_chunk", F.pmod(F.xxhash64("doc_id", "size"), F.lit(CHUNKS))))
     chunks = checkpointed(sized.groupBy("source", F.col("_class").alias("class"), F.col("_chunk").alias("chunk"))
                           .agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("tokens")))
@@ -150,7 +160,7 @@ def source_mix(docs: DataFrame, weights: list[float], share: float, cap: float =
         F.col("_source").alias("_s"),
         F.element_at(F.array(*phases), F.array_position("misses", F.array_min("misses")).cast("int")).alias("_phase")))
     return (mixed.join(best, F.col("_source").eqNullSafe(F.col("_s"))).withColumn("copies", copies(F.col("_phase")))
-            .select(*docs.columns, "size", "source_size", "target", "copies"))
+            .select(*docs.columns, "source_size", "target", "copies"))
 
 
 def take_copies(mix: DataFrame) -> DataFrame:

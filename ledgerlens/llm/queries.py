@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import (line_runs, mixing, near_duplicates, packing, quality_classifier,
                             quality_rules, repeated_strings, secrets, token_counts, url_rules, vector_search)
+from ledgerlens.session import checkpointed
 from ledgerlens.sources.tables import read_table
 
 #: Sources take these weights in turn; the mix holds MIX_SHARE times the corpus's words.
@@ -25,7 +26,8 @@ URL_RULES = [
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a weighted mix of all sources takes."""
-    mix = mixing.source_mix(read_table(spark, data_dir, "documents"), MIX_WEIGHTS, MIX_SHARE, MIX_CAP)
+    sized = checkpointed(read_table(spark, data_dir, "documents").select("doc_id", "source", mixing.word_count("text").alias("size")))
+    mix = mixing.mix_sized(sized, MIX_WEIGHTS, MIX_SHARE, MIX_CAP)
     return mix.select("doc_id", "size", "source_size", "target",
                       (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
 
