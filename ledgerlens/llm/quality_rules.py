@@ -63,7 +63,7 @@ def _per_text(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     starts = np.unique(np.concatenate([offsets[:-1], np.flatnonzero(data == 10) + 1]))
     starts = starts[starts < len(data)]
-    ends = np.append(starts[1:], len(data))
+    ends = np.append(starts[1:], len(data))[:len(starts)]  # no line in texts that are all empty
     return starts, ends - (data[ends - 1] == 10)
 
 
