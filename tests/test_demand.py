@@ -55,6 +55,42 @@ def test_baskets_of_any_size_give_the_same_pairs(spark):
     assert len(whole) == 540 and baskets.products_bought_together(sales.limit(0), products).count() == 0
 
 
+def rows_shuffled(plan) -> int:
+    """Rows that all exchanges of a finished query wrote."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return rows_shuffled(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return rows_shuffled(plan.plan())
+    written = plan.metrics().get("shuffleRecordsWritten")
+    children = plan.children()
+    return (written.get().value() if written.isDefined() else 0) + sum(rows_shuffled(children.apply(i)) for i in range(children.size()))
+
+
+def test_pairs_of_a_large_basket_are_not_shuffled(spark):
+    sales = spark.range(1500).selectExpr("id as transaction_id", "7L as customer_id", "id as product_id")
+    got = baskets.products_bought_together(sales, sales.select("product_id"))
+    rows = got.collect()
+    want = {(p, i + 1, q, 1, 1.0) for p in range(1500) for i, q in enumerate([q for q in range(11) if q != p][:10])}
+    assert len(rows) == 15000 and {tuple(r) for r in rows} == want
+    assert rows_shuffled(got._jdf.queryExecution().executedPlan()) < 200_000  # of 1.1 million pairs
+
+
+@pytest.mark.parametrize("popular", [40, 10_000])
+def test_best_partners_are_found_for_rare_and_popular_products(spark, monkeypatch, popular):
+    monkeypatch.setattr(baskets, "POPULAR_BUYERS", popular)
+    r = random.Random(9)
+    bought = {(c, int(r.paretovariate(0.6)) % 90) for c in range(400) for _ in range(r.choice([1, 3, 12]))}
+    buyers = {p: {c for c, q in bought if q == p} for _, p in bought}
+    want = []
+    for p in buyers:
+        scored = sorted((-len(buyers[p] & buyers[q]) / len(buyers[p] | buyers[q]), q) for q in buyers if q != p and buyers[p] & buyers[q])
+        want += [(p, i + 1, q, len(buyers[p] & buyers[q]), round(-s, 12)) for i, (s, q) in enumerate(scored[:10])]
+    sales = spark.createDataFrame([(i, c, p, None, None) for i, (c, p) in enumerate(sorted(bought))], SALES)
+    got = baskets.products_bought_together(sales, sales.select("product_id"))
+    assert sorted(rows_of(got, 12)) == sorted(want)
+
+
 def test_a_table_is_replaced_as_a_whole(spark):
     database = warehouse_jobs.new_warehouse(spark)
     warehouse.replace_table(spark.range(5), database, "numbers")
