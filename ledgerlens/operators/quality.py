@@ -1,16 +1,18 @@
 """Data-quality checks for the warehouse: orphan keys, key/not-null/length rules, repeated keys.
 
-Every check aggregates before it joins or reports: referencing keys are counted per value
-(map-side partial aggregation, so a key held by a third of the rows costs one row per task),
-then anti-joined against the distinct referenced keys.
+Every check aggregates before it reports: keys are counted where they are read, so a key held by a
+third of the rows is shuffled a few times only.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerlens import schemas
 
@@ -21,19 +23,38 @@ TEXT_LIMITS: dict[str, dict[str, int]] = {
     "shipping_details": {"shipping_address": 255, "city": 100, "country": 100},
     "sales_transactions": {},
 }
+# Keys that meet in one task, at most, when references are checked.
+KEYS_PER_TASK = 2_000_000
 # Tables whose key must be unique (the dimensions).
 UNIQUE_KEY_TABLES = ("customers", "products")
 
 
+def _count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = batch.column(0).value_counts()
+        yield pa.RecordBatch.from_arrays([found.field("values"), found.field("counts")], ["key", "n"])
+
+
 def orphan_keys(referencing: DataFrame, column: str, referenced: DataFrame,
                 referenced_column: str) -> DataFrame:
     """Non-null values of ``referencing.column`` absent from ``referenced.referenced_column``,
-    with the number of referencing rows holding each."""
-    counts = (referencing.where(F.col(column).isNotNull())
-              .groupBy(column).agg(F.count(F.lit(1)).alias("row_count")))
-    keys = (referenced.select(F.col(referenced_column).alias(column))
-            .where(F.col(column).isNotNull()).distinct())
-    return counts.join(keys, column, "left_anti")
+    with the number of referencing rows holding each.
+
+    Keys are mostly unique, so a task that gathered all of its keys would need memory in
+    proportion to the table. They are counted batch by batch instead, and both sides meet in as
+    many tasks as their rows need.
+    """
+    def counted(df: DataFrame, name: str) -> DataFrame:
+        keys = df.where(F.col(name).isNotNull()).select(F.col(name).alias("key"))
+        return keys.mapInArrow(_count_values, StructType([keys.schema["key"], StructField("n", LongType())]))
+
+    tasks = max(referencing.sparkSession.sparkContext.defaultParallelism,
+                math.ceil((referencing.count() + referenced.count()) / KEYS_PER_TASK))
+    return (counted(referencing, column).withColumn("held", F.lit(False))
+            .unionByName(counted(referenced, referenced_column).withColumn("held", F.lit(True)))
+            .repartition(tasks, "key").groupBy("key").agg(F.sum("n").alias("row_count"), F.max("held").alias("held"))
+            .where("not held")
+            .select(F.col("key").cast(referencing.schema[column].dataType).alias(column), "row_count"))
 
 
 def foreign_key_orphans(sales: DataFrame, products: DataFrame, customers: DataFrame,

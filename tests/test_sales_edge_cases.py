@@ -7,8 +7,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import rows_of
 from ledgerlens import schemas
-from ledgerlens.operators import sales
+from ledgerlens.operators import quality, sales
 from ledgerlens.sources.warehouse import month_partition
 
 D = dt.date
@@ -128,3 +129,12 @@ def test_star_join_looks_for_hot_keys_before_joining(spark, small_dir, monkeypat
     assert plan(joined).count("shipping_details") <= 1
     monkeypatch.undo()
     assert sorted(map(repr, joined.collect())) == sorted(map(repr, sales_reports.sales_star_join(spark, small_dir).collect()))
+
+
+def test_orphan_checks_spread_over_more_tasks_as_tables_grow(spark, monkeypatch):
+    monkeypatch.setattr(quality, "KEYS_PER_TASK", 1000, raising=False)
+    shipped = spark.range(30_000).selectExpr("if(id % 3 = 0, 50000, id) as sale")  # a third holds one key
+    sold = spark.range(29_999).union(spark.range(50)).withColumnRenamed("id", "transaction_id")
+    orphans = quality.orphan_keys(shipped, "sale", sold, "transaction_id")
+    assert rows_of(orphans) == [(29_999, 1), (50_000, 10_000)]
+    assert orphans.rdd.getNumPartitions() >= 60
