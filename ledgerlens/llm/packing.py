@@ -31,6 +31,8 @@ BLOCK_TOKENS = 1 << 22
 LEAST_PIECE = 256
 #: Words whose ids a worker remembers, at about 40 bytes each; beyond that it starts over.
 WORDS_KEPT = 1_500_000
+#: New words encoded together: the tokenizer's own record of a word takes far more memory than its ids.
+WORDS_ENCODED = 2048
 #: Bytes of text tokenised together.
 TEXT_BYTES = 1 << 20
 
@@ -61,12 +63,16 @@ class WordTokenizer:
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         """Encode new words, given with their sorted hashes."""
-        found = self._encode(words)
+        ids, sizes = [self.ids], []
+        for at in range(0, len(words), WORDS_ENCODED):
+            found = self._encode(words[at:at + WORDS_ENCODED])
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+            sizes += map(len, found)
         rows = np.arange(len(self.rows), len(self.rows) + len(words), dtype=np.int32)
         at = np.searchsorted(self.hashes, hashes)
         self.hashes, self.rows = np.insert(self.hashes, at, hashes), np.insert(self.rows, at, rows)
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(f) for f in found])])
+        self.ids = np.concatenate(ids)
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the number of ids of each text."""
@@ -115,6 +121,8 @@ def _tokenize(path: str, end_id: int):
                     [part.column("doc_id"), part.column("source"), pa.array(sizes, pa.int64()),
                      pa.array([ids[b - n:b].tobytes() for b, n in zip(ends, sizes)], pa.binary())],
                     ["doc_id", "source", "doc_tokens", "ids"])
+            # The worker stays for later tasks, and would keep what its largest batches took.
+            pa.default_memory_pool().release_unused()
     return run
 
 

@@ -359,3 +359,15 @@ def test_tags_of_texts_side_by_side_are_the_best_of_each():
         ways = [w for w in itertools.product(range(3), repeat=len(own)) if w[0] != secrets.INSIDE]
         assert tuple(got) == max(ways, key=lambda w: sum(own[i, t] for i, t in enumerate(w)) + sum(
             model.moves[a, b] for a, b in zip(w, w[1:])))
+
+
+def test_new_words_are_encoded_a_few_at_a_time(monkeypatch):
+    tokenizer = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encode, sizes = tokenizer._encode, []
+    monkeypatch.setattr(tokenizer, "_encode", lambda words: sizes.append(len(words)) or encode(words))
+    texts = [" ".join(f"w{i}x" for i in range(a, a + 3000)) for a in (0, 2000, 4000)]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    ids, counts = tokenizer.encode(data, np.cumsum([0, *(len(t) for t in texts)]))
+    want = encode(texts)
+    assert ids.tolist() == [i for text in want for i in text] and counts.tolist() == [len(text) for text in want]
+    assert sum(sizes) == 7000 and max(sizes) <= 2048
